@@ -249,6 +249,20 @@ def clean_people_quarantine(
     return read_table(spark, root, "people_quarantine")
 
 
+def stage_table_roundtrip(
+    spark: SparkSession,
+    source_dir: str,
+    root: str | None = None,
+    key: tuple[str, ...] = ("stages", "person_records"),
+) -> DataFrame:
+    """Store person records under ``key`` twice (the second write replaces the first) and read them back."""
+    root = root or job_root(spark, "stage_table_roundtrip")
+    people = landed(spark, source_dir, "person_records")
+    write_table(people, root, key)
+    write_table(people, root, key)
+    return read_table(spark, root, key)
+
+
 # --- ingest and the staged build ------------------------------------------------------
 
 

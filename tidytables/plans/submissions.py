@@ -350,11 +350,16 @@ def infer_submission_types(spark: SparkSession, source_dir: str) -> DataFrame:
     dedup = cells.dropDuplicates(["submission_id", "row_index"])
     types = dedup.groupBy("submission_id").agg(*[_inferred_type(F.col(c)).alias(c) for c in CELL_COLUMNS])
     declared = F.array(*[F.lit(c) for c in ("", "name", "lead_actor", "rating")])
-    last_declared = F.array_max(
-        F.transform(
-            F.col("header"),
-            lambda x, i: F.when(F.array_contains(F.array(*[F.lit(c) for c in ("name", "lead_actor", "rating")]), x), i),
-        )
+    last_declared = F.coalesce(
+        F.array_max(
+            F.transform(
+                F.col("header"),
+                lambda x, i: F.when(
+                    F.array_contains(F.array(*[F.lit(c) for c in ("name", "lead_actor", "rating")]), x), i
+                ),
+            )
+        ),
+        F.lit(-1),
     )
     extra_name = F.try_element_at(
         F.filter(
