@@ -161,7 +161,8 @@ def submission_checks(
     declared field.  Rows landed twice (same key and row index) count once:
     per-row flags are first combined per (table, row), then summed per table;
     both steps are partial aggregates, so a very large table never sits whole
-    in one task.  The ``report`` array holds every check of the table,
+    in one task.  ``n_rows`` counts the distinct data rows of each table.
+    The ``report`` array holds every check of the table,
     ``violations`` 0 included, as structs ``(column_name, check_name,
     violations)``.
     """
@@ -183,7 +184,7 @@ def submission_checks(
         for c in per_row.columns
         if c.startswith("_")
     ]
-    per_table = per_row.groupBy(key).agg(*sums)
+    per_table = per_row.groupBy(key).agg(*sums, F.count(F.lit(1)).alias("n_rows"))
     joined = tables.join(per_table, key, "left")
 
     def n(c: str) -> Column:
@@ -215,7 +216,7 @@ def submission_checks(
         if f.integral and f.le is not None:
             entries.append(F.when(typed, entry("le", n(f"_gt_{f.name}"))))
     report_col = F.filter(F.array(*entries), lambda e: e.isNotNull())
-    return joined.select(*tables.columns, report_col.alias("report"))
+    return joined.select(*tables.columns, n("n_rows").alias("n_rows"), report_col.alias("report"))
 
 
 def report_rows(checks: DataFrame, key: str = "submission_id") -> DataFrame:

@@ -16,6 +16,7 @@ first one with ``if_exists="error"``.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,6 +35,15 @@ from tidytables.sources import files
 from tidytables.sources.storage import read_table, table_exists, write_table
 
 CELL_COLUMNS = ["name", "lead_actor", "rating", "extra"]
+# Columns of a stored film file, index first; the rating loads as a whole number.
+STORED_FILM_SCHEMA = T.StructType(
+    [
+        T.StructField("row_id", T.LongType()),
+        T.StructField("name", T.StringType()),
+        T.StructField("lead_actor", T.StringType()),
+        T.StructField("rating", T.LongType()),
+    ]
+)
 # A decimal number as submitted text, padding not allowed: optional sign,
 # digits with an optional fraction, optional exponent.
 DECIMAL_TEXT_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
@@ -94,15 +104,13 @@ def decide(log: DataFrame, cells: DataFrame) -> DataFrame:
     """Per submission: failures, data rows, accepted, and whether its file name is a safe key."""
     log = log.select("submission_id", "file_name", "submitted_at", "header")
     checks = film_checks(log, cells)
-    rows = cells.groupBy("submission_id").agg(F.count_distinct("row_index").alias("n_rows"))
-    joined = checks.join(rows, "submission_id", "left")
     failures = failures_count(F.col("report"))
-    return joined.select(
+    return checks.select(
         "submission_id",
         "file_name",
         "submitted_at",
         failures.alias("failures"),
-        F.coalesce(F.col("n_rows"), F.lit(0)).cast("bigint").alias("n_rows"),
+        "n_rows",
         (failures == 0).alias("accepted"),
         is_safe_key(F.col("file_name")).alias("valid_name"),
     )
@@ -128,6 +136,7 @@ def apply_submissions(
     root: str,
     if_exists: str = "replace",
     tag: str | None = None,
+    load_from: str = "cells",
 ) -> DataFrame:
     """Validate a set of submissions and load the accepted ones; return their decisions.
 
@@ -139,6 +148,10 @@ def apply_submissions(
     submission unless a newer one is already loaded; with ``"error"`` a name
     already loaded refuses every later submission.  Reapplying the same
     submissions changes nothing, so a restarted run is safe.
+
+    The film partitions are filled from the validated cells (the same rows
+    the CSV holds, typed by the contract) or, with ``load_from="csv"``, by
+    reading the stored CSV files of the loaded names back.
     """
     if if_exists not in ("replace", "error"):
         raise ValueError("if_exists must be 'replace' or 'error'")
@@ -181,31 +194,31 @@ def apply_submissions(
         "submission_id",
         "_sid",
         "inner",
-    )
-    empty = [r["file_name"] for r in loaded.where(F.col("n_rows") == 0).select("file_name").collect()]
-    files.write_csv_files(
-        winner_cells, f"{root}/film-files", "file_name", "row_index", ["name", "lead_actor", "rating"], empty
-    )
-    stored_csv = files.read_csv_files(
-        spark,
-        f"{root}/film-files",
-        "file_name",
-        T.StructType(
-            [
-                T.StructField("row_id", T.LongType()),
-                T.StructField("name", T.StringType()),
-                T.StructField("lead_actor", T.StringType()),
-                T.StructField("rating", T.LongType()),
-            ]
-        ),
-    )
-    to_load = stored_csv.join(loaded.select("file_name"), "file_name", "left_semi")
-    files.replace_partitions(
-        to_load.select("row_id", "name", "lead_actor", "rating", F.col("file_name").alias("submission")),
-        f"{root}/films",
-        "submission",
-        empty,
-    )
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        empty = [r["file_name"] for r in loaded.where(F.col("n_rows") == 0).select("file_name").collect()]
+        files.write_csv_files(
+            winner_cells, f"{root}/film-files", "file_name", "row_index", ["name", "lead_actor", "rating"], empty
+        )
+        if load_from == "csv":
+            names = [r["file_name"] for r in loaded.select("file_name").collect()]
+            rows = files.read_csv_files(spark, f"{root}/film-files", "file_name", STORED_FILM_SCHEMA, names)
+        else:
+            rows = winner_cells.select(
+                F.col("row_index").alias("row_id"),
+                F.nullif(F.col("name"), F.lit("")).alias("name"),
+                F.nullif(F.col("lead_actor"), F.lit("")).alias("lead_actor"),
+                F.nullif(F.col("rating"), F.lit("")).cast("bigint").alias("rating"),
+                "file_name",
+            )
+        files.replace_partitions(
+            rows.select("row_id", "name", "lead_actor", "rating", F.col("file_name").alias("submission")),
+            f"{root}/films",
+            "submission",
+            empty,
+        )
+    finally:
+        winner_cells.unpersist()
     new_state = loaded.select("file_name", "submission_id", "submitted_at")
     if state is not None:
         merged = state.unionByName(new_state)
@@ -260,7 +273,9 @@ def film_partition_load(
     if best is None:
         raise ValueError(f"file name {key!r} has no accepted submission")
     one = mine.where(F.col("submission_id") == F.lit(best["submission_id"]))
-    apply_submissions(spark, one, cells.join(one.select("submission_id"), "submission_id", "left_semi"), root)
+    apply_submissions(
+        spark, one, cells.join(one.select("submission_id"), "submission_id", "left_semi"), root, load_from="csv"
+    )
     return files.read_films(spark, f"{root}/films", [key])
 
 

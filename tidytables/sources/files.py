@@ -25,6 +25,13 @@ from tidytables.sources.storage import path_exists
 
 import re
 
+# Rows of one key written by one task at most; a larger key is split over
+# several tasks (and part files) in its folder.
+ROWS_PER_WRITE_TASK = 200_000
+# Partitioned writes create one file per key folder; spreading them over
+# several tasks per core overlaps the file-system latency of creating them.
+WRITE_TASKS_PER_CORE = 4
+
 CSV_WRITE_OPTIONS = {
     "header": "true",
     "escape": '"',
@@ -68,6 +75,19 @@ def check_key(key: str) -> str:
     return key
 
 
+def _clustered(df: DataFrame, key_col: str, order_col: str) -> DataFrame:
+    """Gather each key's rows into few tasks before a partitioned write.
+
+    Without this every task writes a file into every key folder it holds
+    rows of.  Keys are hashed together with a chunk number of
+    ``ROWS_PER_WRITE_TASK`` rows, so a key holding a large share of the rows
+    is still spread over many tasks.
+    """
+    chunk = F.floor(F.col(order_col) / F.lit(ROWS_PER_WRITE_TASK))
+    tasks = df.sparkSession.sparkContext.defaultParallelism * WRITE_TASKS_PER_CORE
+    return df.repartition(tasks, F.col(key_col), chunk).sortWithinPartitions(key_col, order_col)
+
+
 def write_csv_files(
     df: DataFrame,
     root: str,
@@ -84,7 +104,7 @@ def write_csv_files(
     read back as null, like nulls.
     """
     cols = list(columns)
-    out = df.select(
+    out = _clustered(df, key_col, index_col).select(
         F.col(key_col),
         F.col(index_col).alias(INDEX_HEADER),
         *[F.when(F.col(c) != F.lit(""), F.col(c)).alias(c) for c in cols],
@@ -107,6 +127,11 @@ def write_csv_files(
         ).csv(f"{root}/{key_col}={check_key(key)}")
 
 
+def _key_paths(spark: SparkSession, root: str, key_col: str, keys: Iterable[str]) -> list[str]:
+    paths = [f"{root}/{key_col}={check_key(k)}" for k in keys]
+    return [p for p in paths if path_exists(spark, p)]
+
+
 def read_csv_files(
     spark: SparkSession,
     root: str,
@@ -117,15 +142,14 @@ def read_csv_files(
     """Read stored CSV files back with an explicit schema (bound by position).
 
     ``schema`` lists the file's columns, index first; the key column is
-    added as a string.  ``keys`` restricts the read to those folders.
+    added as a string.  With ``keys`` only those folders are listed and read.
     """
     full = T.StructType(list(schema.fields) + [T.StructField(key_col, T.StringType())])
-    if not path_exists(spark, root):
+    paths = [root] if keys is None else _key_paths(spark, root, key_col, keys)
+    if not paths or not path_exists(spark, root):
         return spark.createDataFrame([], full)
-    df = spark.read.schema(full).options(**CSV_READ_OPTIONS).option("basePath", root).csv(root)
-    if keys is not None:
-        df = df.where(F.col(key_col).isin(list(keys)))
-    return df
+    reader = spark.read.schema(full).options(**CSV_READ_OPTIONS).option("basePath", root)
+    return reader.csv(paths)
 
 
 def replace_partitions(
@@ -137,8 +161,10 @@ def replace_partitions(
     partition folders and swaps them in at commit, so a failed task leaves
     the table as it was.
     """
+    order_col = next(f.name for f in df.schema.fields if f.name != part_col)
     (
-        df.write.mode("overwrite")
+        _clustered(df, part_col, order_col)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(part_col)
         .parquet(table_root)
@@ -154,13 +180,17 @@ def replace_partitions(
 def read_partitioned(
     spark: SparkSession, table_root: str, schema: T.StructType, part_col: str, keys: Iterable[str] | None = None
 ) -> DataFrame:
-    """Read a partitioned table with the partition column declared as in ``schema``."""
+    """Read a partitioned table with the partition column declared as in ``schema``.
+
+    With ``keys`` only the folders of those partitions are listed and read,
+    so the cost does not grow with the number of other partitions.
+    """
     if not path_exists(spark, table_root):
         return spark.createDataFrame([], schema)
-    df = spark.read.schema(schema).option("basePath", table_root).parquet(table_root)
-    if keys is not None:
-        df = df.where(F.col(part_col).isin(list(keys)))
-    return df
+    paths = [table_root] if keys is None else _key_paths(spark, table_root, part_col, keys)
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", table_root).parquet(*paths)
 
 
 def read_films(spark: SparkSession, table_root: str, keys: Iterable[str] | None = None) -> DataFrame:
