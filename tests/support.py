@@ -54,3 +54,14 @@ def assert_same_rows(df, sql: str, data_dir: Path) -> None:
         f"{sum(missing.values())} rows missing, e.g. {list(missing)[:3]}; "
         f"{sum(extra.values())} rows extra, e.g. {list(extra)[:3]}"
     )
+
+
+def plan_text(df) -> str:
+    """The formatted physical plan of a DataFrame, as ``explain`` prints it."""
+    import contextlib
+    import io
+
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain("formatted")
+    return buf.getvalue()

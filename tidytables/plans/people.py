@@ -214,20 +214,23 @@ def sentinel_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_distinct_profile(spark: SparkSession, source_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct non-null values of every text column, in one HyperLogLog++ pass."""
+    """Estimated distinct non-null values of every text column, by HyperLogLog++.
+
+    The text columns are unpivoted into ``(column_name, value)`` cells and
+    one sketch is kept per column: each task builds partial sketches, and
+    only those (a few kilobytes each) are shuffled and merged.  ``rsd`` is
+    the relative standard deviation of the estimate.
+    """
     df = landed(spark, source_dir, "person_records")
     text_cols = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
-    est = df.agg(*[F.approx_count_distinct(F.col(c), rsd).alias(c) for c in text_cols])
-    return est.select(
+    cells = df.select(
         F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("approx_distinct"))
-                    for c in text_cols
-                ]
-            )
-        ).alias("e")
-    ).select("e.column_name", "e.approx_distinct")
+            F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in text_cols])
+        ).alias("cell")
+    ).select("cell.column_name", "cell.value")
+    return cells.groupBy("column_name").agg(
+        F.approx_count_distinct(F.col("value"), rsd).cast("double").alias("approx_distinct")
+    )
 
 
 def clean_people_quarantine(
