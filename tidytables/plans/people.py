@@ -123,9 +123,15 @@ def planets_current_version(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def current_homeworlds(people: DataFrame, planets: DataFrame) -> DataFrame:
-    """Current people, cleaned, joined to current cleaned planets: one row per person."""
+    """Current people, cleaned, joined to current cleaned planets: one row per person.
+
+    Only the columns the result needs enter the version aggregation, so the
+    shuffle carries a handful of columns instead of whole records.
+    """
+    people = people.select("url", "edited", "name", "homeworld", "mass")
+    planets = planets.select("url", "edited", "name")
     clean = cleaning.clean_people(latest_person_versions(people), "null")
-    planets = cleaning.clean_planets(latest_planet_versions(planets), "null")
+    planets = latest_planet_versions(planets)
     return join_homeworlds(clean.withColumn("person_url", F.col("url")), planets, ["person_url"])
 
 
@@ -176,7 +182,9 @@ def homeworld_people_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     each map task sends one row per homeworld, and only the per-homeworld
     counts meet the planet URLs.
     """
-    people = cleaning.null_sentinels(current_people(spark, source_dir))
+    people = cleaning.null_sentinels(
+        latest_person_versions(landed(spark, source_dir, "person_records").select("url", "edited", "homeworld"))
+    )
     counts = (
         people.where(F.col("homeworld").isNotNull())
         .groupBy("homeworld")
