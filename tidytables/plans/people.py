@@ -210,12 +210,12 @@ def sentinel_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     df = landed(spark, source_dir, "person_records")
     text_cols = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
-    cells = df.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in text_cols])
-        ).alias("cell")
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in text_cols])
+    # Keep only the wanted cells of each row before exploding, so the
+    # unpivot never materialises a row per cell.
+    wanted = df.select(
+        F.explode(F.filter(cells, lambda e: e["value"].isNull() | is_placeholder_like(e["value"]))).alias("cell")
     ).select("cell.column_name", "cell.value")
-    wanted = cells.where(F.col("value").isNull() | is_placeholder_like(F.col("value")))
     return wanted.groupBy("column_name", "value").agg(
         F.count(F.lit(1)).alias("n_rows")
     ).withColumn("exact", F.coalesce(F.col("value").isin(*PLACEHOLDERS), F.lit(False)))
