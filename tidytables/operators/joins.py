@@ -35,12 +35,11 @@ def fits_broadcast(
 ) -> bool:
     """Measure whether ``df`` is small enough to broadcast.
 
-    Reads at most ``max_rows + 1`` rows, so the check stays cheap even when
-    the side turns out to be large.
+    One distributed aggregate (partial counts per task, merged once) gives
+    the exact row count and payload bytes; nothing but two numbers reaches
+    the driver.
     """
-    probe = df.limit(max_rows + 1).agg(
-        F.count(F.lit(1)).alias("n"), F.sum(_row_bytes(df)).alias("b")
-    ).first()
+    probe = df.agg(F.count(F.lit(1)).alias("n"), F.sum(_row_bytes(df)).alias("b")).first()
     n, b = probe["n"], probe["b"] or 0
     return n <= max_rows and b <= max_bytes
 

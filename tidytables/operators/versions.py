@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -59,8 +59,6 @@ def late_versions(df: DataFrame, key: str, version: str, landed: str) -> DataFra
     earlier.  When that maximum is newer than the version, the version is
     late and the maximum is the greatest newer one, so no pairs are formed.
     """
-    from pyspark.sql import Window
-
     versions = df.groupBy(key, version).agg(F.min(landed).alias(landed))
     # Versions landed strictly earlier than this one, by landing microsecond.
     w_before = (

@@ -14,6 +14,7 @@ overwrite), and readers declare the column as a string so ``007`` stays
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,8 +24,6 @@ from pyspark.sql import types as T
 from tidytables.functions.text import SAFE_KEY_PATTERN
 from tidytables.sources.storage import path_exists
 
-import re
-
 # Rows of one key written by one task at most; a larger key is split over
 # several tasks (and part files) in its folder.
 ROWS_PER_WRITE_TASK = 200_000
