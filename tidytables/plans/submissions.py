@@ -100,10 +100,10 @@ def validation_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return r.where(F.col("violations") > 0).select("submission_id", "column_name", "check_name", "violations")
 
 
-def decide(log: DataFrame, cells: DataFrame) -> DataFrame:
+def decide(log: DataFrame, cells: DataFrame, checks: DataFrame | None = None) -> DataFrame:
     """Per submission: failures, data rows, accepted, and whether its file name is a safe key."""
-    log = log.select("submission_id", "file_name", "submitted_at", "header")
-    checks = film_checks(log, cells)
+    if checks is None:
+        checks = film_checks(log.select("submission_id", "file_name", "submitted_at", "header"), cells)
     failures = failures_count(F.col("report"))
     return checks.select(
         "submission_id",
@@ -142,7 +142,9 @@ def apply_submissions(
 
     Storage under ``root``: ``film-files/file_name=<name>/`` (the stored CSV
     of each loaded name), ``films/submission=<name>/`` (the film table),
-    ``gate_state`` (which submission fills each name) and ``decisions``.
+    ``gate_state`` (which submission fills each name), ``decisions`` (one
+    row per submission: loaded, superseded, rejected, refused_name or
+    refused_exists) and ``validation_report`` (every failed check).
     Validation finishes, and its decisions are stored, before anything is
     loaded.  With ``if_exists="replace"`` a name takes the latest accepted
     submission unless a newer one is already loaded; with ``"error"`` a name
@@ -155,7 +157,17 @@ def apply_submissions(
     """
     if if_exists not in ("replace", "error"):
         raise ValueError("if_exists must be 'replace' or 'error'")
-    decided = decide(log, cells)
+    checks = film_checks(log, cells).persist(StorageLevel.MEMORY_AND_DISK)
+    key = ["decisions"] if tag is None else ["decisions", tag]
+    report_key = ["validation_report"] if tag is None else ["validation_report", tag]
+    write_table(
+        report_rows(checks).where(F.col("violations") > 0).select(
+            "submission_id", "column_name", "check_name", "violations"
+        ),
+        root,
+        report_key,
+    )
+    decided = decide(log, cells, checks)
     state = read_table(spark, root, "gate_state") if table_exists(spark, root, "gate_state") else None
     candidates = decided.where(F.col("accepted") & F.col("valid_name"))
     pick = F.max if if_exists == "replace" else F.min
@@ -182,8 +194,8 @@ def apply_submissions(
         "n_rows",
         decision.alias("decision"),
     )
-    key = ["decisions"] if tag is None else ["decisions", tag]
     write_table(out, root, key)
+    checks.unpersist()
     stored = read_table(spark, root, key)
     loaded = stored.where(F.col("decision") == "loaded").select(
         "submission_id", "file_name", "submitted_at", "n_rows"

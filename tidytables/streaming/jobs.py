@@ -121,11 +121,12 @@ def people_stream_upsert(
     columns = ["url"] + others
 
     def per_batch(batch: DataFrame, epoch: int) -> None:
+        changed = batch.select(*columns)
         if table_exists(spark, root, "people_current"):
             old = read_table(spark, root, "people_current")
-            merged = old.join(batch.select("url"), "url", "left_anti").unionByName(batch.select(*columns))
+            merged = old.join(changed.select("url"), "url", "left_anti").unionByName(changed)
         else:
-            merged = batch.select(*columns)
+            merged = changed
         write_table(merged, root, "people_current")
 
     _run(updates.writeStream.outputMode("update").foreachBatch(per_batch), root, "people_stream_upsert", trigger)
