@@ -297,15 +297,21 @@ def read_film_partition(
     """Rows of partition ``key`` of the film table the gate leaves; none if never loaded.
 
     With ``root`` the gate's stored table there is read; otherwise the gate
-    runs first into a new root.  The read names the partition, so only its
-    folder is scanned.
+    runs first into a new root.  Without ``key``, the name loaded from the
+    most recent submission is read.  The read lists and scans only the
+    partition's own folder.
     """
-    key = files.check_key(key if key is not None else default_partition_key(spark, source_dir))
     if root is None:
         root = job_root(spark, "film_submission_gate")
         log, cells = submissions(spark, source_dir)
         apply_submissions(spark, log, cells, root)
-    return files.read_films(spark, f"{root}/films", [key])
+    if key is None:
+        stored = read_table(spark, root, "decisions").where(F.col("decision") == "loaded")
+        best = stored.agg(F.max(F.struct("submitted_at", "submission_id", "file_name")).alias("b")).first()["b"]
+        if best is None:
+            raise ValueError("the gate loaded no submission")
+        key = best["file_name"]
+    return files.read_films(spark, f"{root}/films", [files.check_key(key)])
 
 
 # --- stored files and names -------------------------------------------------------------
