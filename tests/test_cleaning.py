@@ -5,7 +5,6 @@ from __future__ import annotations
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from support import plan_text
 from tidytables.operators.cleaning import clean_people, clean_planets, null_sentinels, person_parsers, unparsable_values

@@ -251,6 +251,23 @@ def film_submission_gate(
     return files.read_films(spark, f"{root}/films")
 
 
+def film_submission_decisions(
+    spark: SparkSession, source_dir: str, root: str | None = None, if_exists: str = "replace"
+) -> DataFrame:
+    """What the gate did with every submission, and how many checks it failed.
+
+    ``decision`` is ``loaded`` (its table fills its name's partition at the
+    end), ``superseded`` (accepted, then replaced by a later accepted one),
+    ``rejected`` (failed the contract), ``refused_name`` (unsafe file name)
+    or, with ``if_exists="error"``, ``refused_exists``.
+    """
+    root = root or job_root(spark, "film_submission_gate")
+    log, cells = submissions(spark, source_dir)
+    return apply_submissions(spark, log, cells, root, if_exists).select(
+        "submission_id", "file_name", "failures", "decision"
+    )
+
+
 def film_submission_gate_first_wins(
     spark: SparkSession, source_dir: str, root: str | None = None
 ) -> DataFrame:
