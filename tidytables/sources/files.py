@@ -87,6 +87,17 @@ def _clustered(df: DataFrame, key_col: str, order_col: str) -> DataFrame:
     return df.repartition(tasks, F.col(key_col), chunk).sortWithinPartitions(key_col, order_col)
 
 
+def _partitioned_writer(df: DataFrame, root: str):
+    """A writer that replaces only the partitions present in ``df``.
+
+    When nothing is stored at ``root`` yet there is nothing to replace, and a
+    plain write saves the per-partition folder swap of a dynamic overwrite.
+    """
+    if path_exists(df.sparkSession, root):
+        return df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    return df.write.mode("errorifexists")
+
+
 def write_csv_files(
     df: DataFrame,
     root: str,
@@ -108,14 +119,8 @@ def write_csv_files(
         F.col(index_col).alias(INDEX_HEADER),
         *[F.when(F.col(c) != F.lit(""), F.col(c)).alias(c) for c in cols],
     )
-    (
-        out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .options(**CSV_WRITE_OPTIONS)
-        .partitionBy(key_col)
-        .csv(root)
-    )
     spark = df.sparkSession
+    _partitioned_writer(out, root).options(**CSV_WRITE_OPTIONS).partitionBy(key_col).csv(root)
     schema = T.StructType(
         [T.StructField(INDEX_HEADER, T.LongType())]
         + [T.StructField(c, T.StringType()) for c in cols]
@@ -161,14 +166,8 @@ def replace_partitions(
     the table as it was.
     """
     order_col = next(f.name for f in df.schema.fields if f.name != part_col)
-    (
-        _clustered(df, part_col, order_col)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(part_col)
-        .parquet(table_root)
-    )
     spark = df.sparkSession
+    _partitioned_writer(_clustered(df, part_col, order_col), table_root).partitionBy(part_col).parquet(table_root)
     schema = T.StructType([f for f in df.schema.fields if f.name != part_col])
     for key in empty_keys:
         spark.createDataFrame([], schema).coalesce(1).write.mode("overwrite").parquet(
