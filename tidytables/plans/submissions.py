@@ -53,6 +53,24 @@ DECISION_SCHEMA = (
 )
 
 
+# Up to this many submission ids are pushed into the cell scan as an IN
+# filter (Parquet skips row groups by their id range); more use a semi-join.
+MAX_PUSHED_IDS = 10_000
+
+
+def cells_of(cells: DataFrame, log: DataFrame) -> DataFrame:
+    """The cells of the submissions in ``log``.
+
+    A small set of submissions (a micro-batch, one file name) reaches the
+    scan as a pushed-down filter, so only row groups that can hold those ids
+    are read; a large set is a semi-join.
+    """
+    ids = log.select("submission_id").limit(MAX_PUSHED_IDS + 1).collect()
+    if len(ids) <= MAX_PUSHED_IDS:
+        return cells.where(F.col("submission_id").isin([r["submission_id"] for r in ids]))
+    return cells.join(log.select("submission_id"), "submission_id", "left_semi")
+
+
 def submissions(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
     """The submission log and the submitted cells, as landed."""
     return landed(spark, source_dir, "submission_log"), landed(spark, source_dir, "submission_rows")
@@ -297,14 +315,12 @@ def film_partition_load(
     root = root or job_root(spark, "film_partition_load")
     log, cells = submissions(spark, source_dir)
     mine = log.where(F.col("file_name") == F.lit(key))
-    d = decide(mine, cells.join(mine.select("submission_id"), "submission_id", "left_semi"))
+    d = decide(mine, cells_of(cells, mine))
     best = d.where(F.col("accepted")).agg(F.max(_order(d)).alias("b")).first()["b"]
     if best is None:
         raise ValueError(f"file name {key!r} has no accepted submission")
     one = mine.where(F.col("submission_id") == F.lit(best["submission_id"]))
-    apply_submissions(
-        spark, one, cells.join(one.select("submission_id"), "submission_id", "left_semi"), root, load_from="csv"
-    )
+    apply_submissions(spark, one, cells_of(cells, one), root, load_from="csv")
     return files.read_films(spark, f"{root}/films", [key])
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tidytables.operators import cleaning
 from tidytables.operators.versions import instant
 from tidytables.plans.people import HOMEWORLD_COLUMNS, join_homeworlds
-from tidytables.plans.submissions import apply_submissions
+from tidytables.plans.submissions import apply_submissions, cells_of
 from tidytables.session import job_root, landed
 from tidytables.sources import api, files
 from tidytables.sources.storage import is_directory, path_exists, read_table, table_exists, write_table
@@ -178,8 +178,7 @@ def submission_stream_gate(
     def per_batch(batch: DataFrame, epoch: int) -> None:
         log = batch.persist()
         try:
-            mine = cells.join(log.select("submission_id"), "submission_id", "left_semi")
-            apply_submissions(spark, log, mine, root, "replace", tag=f"epoch-{epoch}")
+            apply_submissions(spark, log, cells_of(cells, log), root, "replace", tag=f"epoch-{epoch}")
         finally:
             log.unpersist()
 
