@@ -52,14 +52,18 @@ def lookup_join(
     how: str = "left",
     max_rows: int = DEFAULT_BROADCAST_ROWS,
     max_bytes: int = DEFAULT_BROADCAST_BYTES,
+    measure: bool = True,
 ) -> DataFrame:
     """Equi-join ``left`` to a lookup table on differently named keys, keeping both keys.
 
     Plain ``==`` semantics: a null key matches nothing, and a key present twice
     on the right gives two rows.  The right side is broadcast only after its
     size is measured; otherwise the join shuffles on the key and relies on
-    adaptive execution to split skewed left partitions.
+    adaptive execution to split skewed left partitions.  With
+    ``measure=False`` (for a right side that is costly to compute twice, such
+    as an aggregate) no probe runs: adaptive execution sees the right side's
+    exact size once its shuffle is written and broadcasts it if it is small.
     """
-    if fits_broadcast(right, max_rows, max_bytes):
+    if measure and fits_broadcast(right, max_rows, max_bytes):
         right = F.broadcast(right)
     return left.join(right, left[left_on] == right[right_on], how)

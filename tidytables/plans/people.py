@@ -191,7 +191,8 @@ def homeworld_people_counts(spark: SparkSession, source_dir: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n_people"))
     )
     urls = landed(spark, source_dir, "planet_records").select("url").distinct()
-    joined = lookup_join(urls, counts, "url", "homeworld", "left")
+    # The counts are an aggregate over all people: not probed, sized at run time.
+    joined = lookup_join(urls, counts, "url", "homeworld", "left", measure=False)
     return joined.select("url", F.coalesce(F.col("n_people"), F.lit(0)).cast("bigint").alias("n_people"))
 
 
