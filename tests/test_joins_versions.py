@@ -77,3 +77,27 @@ def test_late_versions_against_brute_force(spark):
         if newer:
             want[(u, e)] = max(newer)
     assert got == want
+
+
+def test_late_versions_hot_key_spans_partitions(spark):
+    rnd = random.Random(5)
+    first = {}
+    for i in range(400):
+        url = "hot" if i % 10 else f"u{i % 7}"
+        ed = f"2025-03-{rnd.randint(1, 28):02d}T{rnd.randint(0, 23):02d}:00:00.000000Z"
+        first.setdefault((url, ed), rnd.randint(1, 5000))
+    rows = [(u, e, d) for (u, e), d in first.items()]
+    df = spark.createDataFrame(rows, "url string, edited string, d int").withColumn(
+        "landed_at", F.timestamp_seconds(F.col("d") * 60)
+    )
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = {(r["url"], r["edited"]): r["newer_edited"] for r in late_versions(df, "url", "edited", "landed_at").collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    want = {}
+    for (u, e), d in first.items():
+        newer = [e2 for (u2, e2), d2 in first.items() if u2 == u and e2 > e and d2 < d]
+        if newer:
+            want[(u, e)] = max(newer)
+    assert got == want and len(want) > 50

@@ -53,23 +53,40 @@ def late_versions(df: DataFrame, key: str, version: str, landed: str) -> DataFra
     A version is late when another version of its key has a greater version
     instant and a smaller landing time; ``newer_<version>`` is the greatest such.
 
-    Copies are first combined per version (a map-side partial aggregate);
-    then a window over the versions of each key, ordered by landing time,
-    keeps the running maximum of the version instants landed strictly
-    earlier.  When that maximum is newer than the version, the version is
-    late and the maximum is the greatest newer one, so no pairs are formed.
+    The answer is a running maximum of version instants in landing order per
+    key.  To keep a key with very many versions out of a single task, the
+    versions (copies combined by a partial aggregate) are range-partitioned
+    by (key, landing time), so one key can span many partitions.  Each
+    partition summarises the greatest version per key; a window over those
+    summaries (at most one row per partition and key) gives each partition
+    the maximum carried in from earlier partitions; a window per partition
+    and key adds the running maximum inside the partition.  No pairs are
+    formed and no window holds more than one partition's rows.
     """
-    versions = df.groupBy(key, version).agg(F.min(landed).alias(landed))
-    # Versions landed strictly earlier than this one, by landing microsecond.
-    w_before = (
-        Window.partitionBy(key)
-        .orderBy(F.unix_micros(F.col(landed)))
-        .rangeBetween(Window.unboundedPreceding, -1)
+    versions = df.groupBy(key, version).agg(F.min(landed).alias(landed)).select(
+        key, version, landed, instant(version).alias("_ts"), F.unix_micros(F.col(landed)).alias("_at")
     )
-    marked = versions.withColumn("_ts", instant(version)).withColumn(
-        "_prior", F.max(F.struct(F.col("_ts"), F.col(version))).over(w_before)
+    ranged = versions.repartitionByRange(key, "_at").withColumn("_pid", F.spark_partition_id())
+    best = F.struct(F.col("_ts"), F.col(version))
+    summary = ranged.groupBy("_pid", key).agg(F.max(best).alias("_part_max"))
+    carry = summary.select(
+        "_pid",
+        key,
+        F.max("_part_max")
+        .over(Window.partitionBy(key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))
+        .alias("_carry"),
+    )
+    w_inside = (
+        Window.partitionBy("_pid", key).orderBy("_at").rangeBetween(Window.unboundedPreceding, -1)
+    )
+    inside = ranged.withColumn("_inside", F.max(best).over(w_inside))
+    prior = inside.join(carry, ["_pid", key], "left").withColumn(
+        "_prior",
+        F.when(F.col("_carry").isNull(), F.col("_inside"))
+        .when(F.col("_inside").isNull(), F.col("_carry"))
+        .otherwise(F.greatest(F.col("_carry"), F.col("_inside"))),
     )
-    return marked.where(F.col("_prior._ts") > F.col("_ts")).select(
+    return prior.where(F.col("_prior._ts") > F.col("_ts")).select(
         key,
         version,
         landed,
