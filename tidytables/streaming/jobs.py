@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidytables.operators import cleaning
-from tidytables.operators.versions import instant
+from tidytables.operators.versions import instant, latest_person_versions
 from tidytables.plans.people import HOMEWORLD_COLUMNS, join_homeworlds
 from tidytables.plans.submissions import apply_submissions, cells_of
 from tidytables.session import job_root, landed
@@ -107,9 +107,13 @@ def people_stream_upsert(
     """Keep ``people_current`` (latest ``edited`` per URL) up to date from a stream of person rows.
 
     A streaming aggregation keeps, per URL, the greatest version seen so far
-    in the state store, and emits the URLs it changed in each micro-batch
-    (update mode); ``foreachBatch`` merges them into the stored table.  A
-    replayed batch merges the same versions again, which changes nothing.
+    in the state store and emits the URLs it changed in each micro-batch
+    (update mode).  Each micro-batch appends only those changed versions to
+    ``people_changes/epoch=<id>`` (rewritten as a whole if the batch is
+    replayed), so a batch costs in proportion to its changes, not to the
+    table.  ``people_current`` is then compacted from the change log with the
+    same latest-version aggregate; late rows never win because every change
+    carries its ``edited`` instant.
     """
     root = root or job_root(spark, "people_stream_upsert")
     stream = read_stream(spark, source_dir, "person_records", max_files)
@@ -121,17 +125,16 @@ def people_stream_upsert(
     columns = ["url"] + others
 
     def per_batch(batch: DataFrame, epoch: int) -> None:
-        changed = batch.select(*columns)
-        if table_exists(spark, root, "people_current"):
-            old = read_table(spark, root, "people_current")
-            merged = old.join(changed.select("url"), "url", "left_anti").unionByName(changed)
-        else:
-            merged = changed
-        write_table(merged, root, "people_current")
+        batch.select(*columns).write.mode("overwrite").parquet(_epoch_path(root, "people_changes", epoch))
 
     _run(updates.writeStream.outputMode("update").foreachBatch(per_batch), root, "people_stream_upsert", trigger)
-    if not table_exists(spark, root, "people_current"):
-        write_table(landed(spark, source_dir, "person_records").limit(0).select(*columns), root, "people_current")
+    changes_path = f"{root}/people_changes"
+    if path_exists(spark, changes_path):
+        changes = spark.read.schema(landed(spark, source_dir, "person_records").schema).parquet(changes_path)
+        current = latest_person_versions(changes.select(*columns))
+    else:
+        current = landed(spark, source_dir, "person_records").limit(0).select(*columns)
+    write_table(current, root, "people_current")
     return read_table(spark, root, "people_current")
 
 
