@@ -291,8 +291,13 @@ def infer_raw_records(spark: SparkSession, source_dir: str, endpoint: str = "pla
     return api.infer_records(api.record_variants(responses))
 
 
-def _raw_stage(spark, responses, endpoint, quarantine_unusable, infer):
-    if infer and quarantine_unusable:
+def _raw_stage(responses: DataFrame, endpoint: str, quarantine_unusable: bool) -> DataFrame:
+    """Raw records of one endpoint, columns and types inferred from all usable records.
+
+    Unusable responses fail the job unless ``quarantine_unusable``; if no
+    record exists to infer from, the endpoint's known record schema is used.
+    """
+    if quarantine_unusable:
         variants = api.record_variants(responses.where(F.col("endpoint") == endpoint))
         schema = api.infer_schema(variants)
         if schema.fields:
@@ -319,7 +324,7 @@ def planets_ingest(
     responses = landed(spark, source_dir, "api_pages")
     if quarantine_unusable:
         write_table(api.quarantine(responses), root, "api_quarantine")
-    write_table(_raw_stage(spark, responses, "planets", quarantine_unusable, True), root, "raw_planets")
+    write_table(_raw_stage(responses, "planets", quarantine_unusable), root, "raw_planets")
     raw = read_table(spark, root, "raw_planets")
     write_table(cleaning.clean_planets(raw, on_error), root, "clean_planets")
     return read_table(spark, root, "clean_planets")
@@ -337,7 +342,7 @@ def people_ingest(
     responses = landed(spark, source_dir, "api_pages")
     if quarantine_unusable:
         write_table(api.quarantine(responses), root, "api_quarantine")
-    write_table(_raw_stage(spark, responses, "people", quarantine_unusable, True), root, "raw_people")
+    write_table(_raw_stage(responses, "people", quarantine_unusable), root, "raw_people")
     raw = read_table(spark, root, "raw_people")
     write_table(cleaning.clean_people(raw, on_error), root, "clean_people")
     return read_table(spark, root, "clean_people")
@@ -345,9 +350,9 @@ def people_ingest(
 
 def _build_stage(spark, name, root, responses, on_error, quarantine_unusable):
     if name == "raw_people":
-        return _raw_stage(spark, responses, "people", quarantine_unusable, True)
+        return _raw_stage(responses, "people", quarantine_unusable)
     if name == "raw_planets":
-        return _raw_stage(spark, responses, "planets", quarantine_unusable, True)
+        return _raw_stage(responses, "planets", quarantine_unusable)
     if name == "clean_people":
         return cleaning.clean_people(read_table(spark, root, "raw_people"), on_error)
     if name == "clean_planets":

@@ -15,7 +15,6 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 
 def table_path(root: str, key: str | Sequence[str]) -> str:
@@ -93,8 +92,3 @@ def table_exists(spark: SparkSession, root: str, key: str | Sequence[str]) -> bo
     """True when a complete table is stored under ``key``."""
     path = table_path(root, key)
     return path_exists(spark, f"{path}/_SUCCESS")
-
-
-def empty_frame(spark: SparkSession, schema: T.StructType | str) -> DataFrame:
-    """An empty DataFrame of the given schema."""
-    return spark.createDataFrame([], schema)
