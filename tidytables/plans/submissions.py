@@ -218,6 +218,10 @@ def apply_submissions(
     loaded = stored.where(F.col("decision") == "loaded").select(
         "submission_id", "file_name", "submitted_at", "n_rows"
     )
+    if loaded.isEmpty():
+        # Nothing accepted to load: the CSV store, the film table and the
+        # gate state stay exactly as they are.
+        return stored
     winner_cells = lookup_join(
         cells.dropDuplicates(["submission_id", "row_index"]),
         loaded.select(F.col("submission_id").alias("_sid"), "file_name"),
