@@ -101,3 +101,19 @@ def test_late_versions_hot_key_spans_partitions(spark):
         if newer:
             want[(u, e)] = max(newer)
     assert got == want and len(want) > 50
+
+
+def test_salted_fallback_matches_plain_join(spark):
+    from tidytables.operators.joins import salted_join
+
+    rnd = random.Random(3)
+    rows = [(f"r{i}", "hot" if rnd.random() < 0.4 else f"k{rnd.randint(0, 30)}") for i in range(600)]
+    rows += [(f"n{i}", None) for i in range(5)]
+    left = spark.createDataFrame(rows, "id string, key string")
+    right = spark.createDataFrame(
+        [("hot", "H1"), ("hot", "H2")] + [(f"k{i}", f"V{i}") for i in range(0, 30, 2)], "url string, v string"
+    )
+    for how in ("left", "inner", "left_anti", "left_semi"):
+        plain = sorted(tuple(map(str, r)) for r in left.join(right, left["key"] == right["url"], how).collect())
+        salted = sorted(tuple(map(str, r)) for r in salted_join(left, right, "key", "url", how, hot_rows=50, buckets=4).collect())
+        assert salted == plain, how
