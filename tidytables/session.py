@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -33,10 +33,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; jobs need a shared folder for stored stages"
         )
-    local = tempfile.mkdtemp(prefix="tidytables-checkpoint-")
-    spark.conf.set(CHECKPOINT_CONF, local)
-    sc.setCheckpointDir(local)
-    return sc.getCheckpointDir() or local
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="tidytables-checkpoint-"))
+    return sc.getCheckpointDir()
 
 
 def job_root(spark: SparkSession, job: str) -> str:
@@ -45,6 +43,17 @@ def job_root(spark: SparkSession, job: str) -> str:
     return f"{base}/tidytables/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` to a new folder under the checkpoint folder and read it back.
+
+    Cuts the lineage: later jobs read the files, which all executors share,
+    and a lost executor costs no recomputation.
+    """
+    path = job_root(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def landed(spark: SparkSession, source_dir: str, name: str):
     """Read one landed Parquet table ``<source_dir>/<name>.parquet``."""
     return spark.read.parquet(os.path.join(source_dir, f"{name}.parquet"))
