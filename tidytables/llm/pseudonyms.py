@@ -196,7 +196,7 @@ def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
     """
     kept = [f for f in docs.schema.fields if f.name != "n_replaced"]
     names = [f.name for f in kept]
-    schema = docs.select(*names).schema.add("n_replaced", "int")
+    schema = docs.select(*names).schema.add("n_replaced", "integer")
 
     def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
