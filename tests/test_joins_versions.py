@@ -103,9 +103,7 @@ def test_late_versions_hot_key_spans_partitions(spark):
     assert got == want and len(want) > 50
 
 
-def test_salted_fallback_matches_plain_join(spark):
-    from tidytables.operators.joins import salted_join
-
+def test_shuffled_lookup_matches_plain_join(spark):
     rnd = random.Random(3)
     rows = [(f"r{i}", "hot" if rnd.random() < 0.4 else f"k{rnd.randint(0, 30)}") for i in range(600)]
     rows += [(f"n{i}", None) for i in range(5)]
@@ -115,5 +113,5 @@ def test_salted_fallback_matches_plain_join(spark):
     )
     for how in ("left", "inner", "left_anti", "left_semi"):
         plain = sorted(tuple(map(str, r)) for r in left.join(right, left["key"] == right["url"], how).collect())
-        salted = sorted(tuple(map(str, r)) for r in salted_join(left, right, "key", "url", how, hot_rows=50, buckets=4).collect())
-        assert salted == plain, how
+        shuffled = sorted(tuple(map(str, r)) for r in lookup_join(left, right, "key", "url", how, max_rows=0).collect())
+        assert shuffled == plain, how

@@ -85,3 +85,11 @@ def test_partition_key_007_stays_text(spark, scratch):
     df = files.read_films(spark, root)
     assert dict(df.dtypes)["submission"] == "string"
     assert df.first()["submission"] == "007"
+
+
+def test_replacement_stopped_between_moves_is_completed(spark, scratch):
+    write_table(spark.range(3), scratch, "t")
+    # The state a writer leaves when it stops after moving the old table aside.
+    os.rename(f"{scratch}/t.parquet", f"{scratch}/_replaced-t.parquet-0a")
+    spark.range(5).write.parquet(f"{scratch}/_staging-t.parquet-0a")
+    assert read_table(spark, scratch, "t").count() == 5

@@ -6,11 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# A key of the left side holding more than this many rows is hot: its rows are
-# spread over SALT_BUCKETS shuffle partitions when the lookup side cannot be
-# broadcast.  At most total_rows / HOT_KEY_ROWS keys can be hot.
-HOT_KEY_ROWS = 5_000_000
-SALT_BUCKETS = 32
+# Left rows without a key match nothing; they are spread over so many shuffle keys.
+NULL_BUCKETS = 1024
 
 # A lookup side is broadcast only when it has at most this many rows ...
 DEFAULT_BROADCAST_ROWS = 2_000_000
@@ -63,64 +60,21 @@ def lookup_join(
     """Equi-join ``left`` to a lookup table on differently named keys, keeping both keys.
 
     Plain ``==`` semantics: a null key matches nothing, and a key present twice
-    on the right gives two rows.  The right side is broadcast only after its
-    size is measured; otherwise the join shuffles on the key and relies on
-    adaptive execution to split skewed left partitions.  With
-    ``measure=False`` (for a right side that is costly to compute twice, such
-    as an aggregate) no probe runs: adaptive execution sees the right side's
-    exact size once its shuffle is written and broadcasts it if it is small.
+    on the right gives two rows.  The right side gets a broadcast hint only after
+    its size is measured.  Otherwise Spark shuffles both sides, and adaptive
+    execution splits partitions that a hot key makes large.  Either way the plan
+    is one join, so the left side may be a stream.  With ``measure=False`` (for a
+    right side that is costly to compute twice, such as an aggregate) no probe
+    runs: adaptive execution sees the right side's exact size once its shuffle is
+    written and broadcasts it if it is small.
+
+    Left rows with a null key carry a second key made from the row itself, so
+    that they do not all meet in one task.
     """
     if measure and fits_broadcast(right, max_rows, max_bytes):
-        right = F.broadcast(right)
-        return left.join(right, left[left_on] == right[right_on], how)
-    if measure:
-        return salted_join(left, right, left_on, right_on, how)
-    return left.join(right, left[left_on] == right[right_on], how)
-
-
-def salted_join(
-    left: DataFrame,
-    right: DataFrame,
-    left_on: str,
-    right_on: str,
-    how: str = "left",
-    hot_rows: int = HOT_KEY_ROWS,
-    buckets: int = SALT_BUCKETS,
-) -> DataFrame:
-    """Shuffle join that splits hot left keys over ``buckets`` partitions.
-
-    Hot keys (more than ``hot_rows`` left rows) are found with a partial
-    aggregate and stored by a checkpoint; there are at most
-    ``rows / hot_rows`` of them, and their list is broadcast only after it
-    is measured.  Each left row of a hot key draws a random bucket; the
-    right rows of hot keys are copied once per bucket, so every left row
-    still meets every matching right row exactly once.  Other keys keep
-    bucket 0 and join as usual.
-    """
-    if how not in ("left", "inner", "left_anti", "left_semi"):
-        return left.join(right, left[left_on] == right[right_on], how)
-    from tidytables.session import checkpoint_dir
-
-    checkpoint_dir(left.sparkSession)
-    hot = (
-        left.groupBy(left_on)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > hot_rows)
-        .select(F.col(left_on).alias("_hot"))
-        .checkpoint()
-    )
-    if hot.isEmpty():
-        return left.join(right, left[left_on] == right[right_on], how)
-    hot_side = F.broadcast(hot) if fits_broadcast(hot) else hot
-    salted_left = left.join(hot_side, left[left_on] == hot_side["_hot"], "left").select(
-        *[left[c] for c in left.columns],
-        F.when(F.col("_hot").isNotNull(), F.floor(F.rand() * buckets)).otherwise(F.lit(0)).cast("int").alias("_salt_l"),
-    )
-    spread = F.when(F.col("_hot").isNotNull(), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
-    salted_right = right.join(hot_side, right[right_on] == hot_side["_hot"], "left").select(
-        *[right[c] for c in right.columns], F.explode(spread).alias("_salt_r")
-    )
-    cond = (salted_left[left_on] == salted_right[right_on]) & (salted_left["_salt_l"] == salted_right["_salt_r"])
-    joined = salted_left.join(salted_right, cond, how)
-    keep = [c for c in joined.columns if c not in ("_salt_l", "_salt_r")]
-    return joined.select(*keep)
+        return left.join(F.broadcast(right), left[left_on] == right[right_on], how)
+    spread = F.when(F.col(left_on).isNull(), F.pmod(F.xxhash64(*left.columns), F.lit(NULL_BUCKETS))).otherwise(F.lit(0))
+    spread_left = left.withColumn("_spread_l", spread.cast("long"))
+    spread_right = right.withColumn("_spread_r", F.when(F.col(right_on).isNotNull(), F.lit(0).cast("long")))
+    on = (spread_left[left_on] == spread_right[right_on]) & (F.col("_spread_l") == F.col("_spread_r"))
+    return spread_left.join(spread_right, on, how).drop("_spread_l", "_spread_r")

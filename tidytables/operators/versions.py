@@ -46,6 +46,9 @@ def latest_planet_versions(planets: DataFrame) -> DataFrame:
     return latest_per_key(planets, ["url"], [instant("edited")])
 
 
+DAY_MICROS = 86_400_000_000
+
+
 def late_versions(df: DataFrame, key: str, version: str, landed: str) -> DataFrame:
     """Versions that landed after a newer version of the same key had landed.
 
@@ -54,19 +57,17 @@ def late_versions(df: DataFrame, key: str, version: str, landed: str) -> DataFra
     instant and a smaller landing time; ``newer_<version>`` is the greatest such.
 
     The answer is a running maximum of version instants in landing order per
-    key.  To keep a key with very many versions out of a single task, the
-    versions (copies combined by a partial aggregate) are range-partitioned
-    by (key, landing time), so one key can span many partitions.  Each
-    partition summarises the greatest version per key; a window over those
-    summaries (at most one row per partition and key) gives each partition
-    the maximum carried in from earlier partitions; a window per partition
-    and key adds the running maximum inside the partition.  No pairs are
-    formed and no window holds more than one partition's rows.
+    key.  To keep a key with very many versions out of a single task, its
+    versions (copies combined by a partial aggregate) are cut by landing day.
+    Each key and day is summarised by its greatest version; a window over those
+    summaries (one row per key and day) carries the maximum of earlier days in,
+    and a window inside each day adds the running maximum there.  No pairs are
+    formed, and the cut depends on the row alone, so every plan agrees on it.
     """
     versions = df.groupBy(key, version).agg(F.min(landed).alias(landed)).select(
         key, version, landed, instant(version).alias("_ts"), F.unix_micros(F.col(landed)).alias("_at")
     )
-    ranged = versions.repartitionByRange(key, "_at").withColumn("_pid", F.spark_partition_id())
+    ranged = versions.withColumn("_pid", F.floor(F.col("_at") / DAY_MICROS))
     best = F.struct(F.col("_ts"), F.col(version))
     summary = ranged.groupBy("_pid", key).agg(F.max(best).alias("_part_max"))
     carry = summary.select(

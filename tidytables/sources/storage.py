@@ -4,7 +4,8 @@
 written to a sibling staging folder (``_staging-<id>``, which readers of the
 parent ignore) and moved into place only after the write succeeded.  The
 table it replaces is moved aside to ``_replaced-<name>-<id>`` rather than
-deleted, so a failed swap can be rolled back by hand; expire those folders
+deleted; if the writer stops before the new one takes its place, the next read
+or write completes the move.  Expire those folders
 with the storage's lifecycle rules.  On object stores a folder rename is not
 atomic, and two writers of one key at the same time are not supported.
 """
@@ -56,6 +57,25 @@ def _remove_own(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
+def recover(spark: SparkSession, path: str) -> None:
+    """Finish a replacement that stopped between its two moves.
+
+    The old table is moved aside only after the new one is written in full, so if
+    ``path`` is gone and both copies of one replacement lie beside it, the new one
+    takes its place.
+    """
+    fs, p = _fs(spark, path)
+    if fs.exists(p):
+        return
+    parent, name = _parent_and_name(path)
+    aside = fs.globStatus(_fs(spark, f"{parent}/_replaced-{name}-*")[1]) or []
+    for old in aside:
+        staging = f"{parent}/_staging-{name}-{old.getPath().getName().rpartition('-')[2]}"
+        if path_exists(spark, staging):
+            _rename(spark, staging, path)
+            return
+
+
 def _parent_and_name(path: str) -> tuple[str, str]:
     parent, _, name = path.rstrip("/").rpartition("/")
     return parent, name
@@ -72,6 +92,7 @@ def write_path(df: DataFrame, path: str, fmt: str = "parquet", **options) -> str
     except Exception:
         _remove_own(spark, staging)
         raise
+    recover(spark, path)
     if path_exists(spark, path):
         _rename(spark, path, f"{parent}/_replaced-{name}-{tag}")
     _rename(spark, staging, path)
@@ -85,10 +106,12 @@ def write_table(df: DataFrame, root: str, key: str | Sequence[str]) -> str:
 
 def read_table(spark: SparkSession, root: str, key: str | Sequence[str]) -> DataFrame:
     """Scan the stored table of ``key``."""
+    recover(spark, table_path(root, key))
     return spark.read.parquet(table_path(root, key))
 
 
 def table_exists(spark: SparkSession, root: str, key: str | Sequence[str]) -> bool:
     """True when a complete table is stored under ``key``."""
     path = table_path(root, key)
+    recover(spark, path)
     return path_exists(spark, f"{path}/_SUCCESS")

@@ -176,9 +176,10 @@ def submission_stream_gate(
     """
     root = root or job_root(spark, "submission_stream_gate")
     stream = read_stream(spark, source_dir, "submission_log", max_files)
-    cells = landed(spark, source_dir, "submission_rows")
 
     def per_batch(batch: DataFrame, epoch: int) -> None:
+        # Listed anew each time: cells of a submission may land after the stream started.
+        cells = landed(spark, source_dir, "submission_rows")
         log = batch.persist()
         try:
             apply_submissions(spark, log, cells_of(cells, log), root, "replace", tag=f"epoch-{epoch}")
