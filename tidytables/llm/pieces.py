@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 
 import ahocorasick
 import pyarrow as pa
@@ -23,6 +24,8 @@ SPACE = "▁"
 REMEMBERED = 500_000
 REMEMBERED_PAIRS = 1_000_000
 
+LOW = float("-inf")
+
 
 class Vocabulary:
     """Pieces with scores; ``byte_ids`` maps each byte to its piece, ``merges`` tells a BPE vocabulary."""
@@ -43,6 +46,7 @@ class Vocabulary:
         self.raw = [back.get(i, p.replace(SPACE, " ").encode()) for i, p in enumerate(pieces)]
         self.words: dict[str, tuple[int, ...]] = {}
         self.pairs: dict[tuple[int, int], bool] = {}
+        self.histories: dict[int, list[tuple[float, str, str]]] = {}
 
     @classmethod
     def from_model(cls, model: bytes) -> Vocabulary:
@@ -58,42 +62,69 @@ class Vocabulary:
         text = [p.piece if p.type in (kinds.NORMAL, kinds.BYTE) else "" for p in spec.pieces]
         return cls(text, [p.score for p in spec.pieces], byte_ids, spec.trainer_spec.model_type == spec.trainer_spec.BPE)
 
-    def _merged(self, text: str) -> list[str]:
-        """A short text after all merges, best score first and from the left."""
-        parts = list(text)
-        while True:
-            found = [(-self.scores[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.scores]
-            if not found:
-                return parts
-            i = min(found)[1]
-            parts[i : i + 2] = [parts[i] + parts[i + 1]]
+    def _merges(self, piece: int) -> list[tuple[float, str, str]]:
+        """The merges that build a piece: score of each, and the first and last part before it.
+
+        The list ends with the whole piece, or is empty if merging never makes it.
+        """
+        found = self.histories.get(piece)
+        if found is None:
+            parts, found = list(self.pieces[piece]), []
+            while len(parts) > 1:
+                open_pairs = [(-self.scores[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.scores]
+                if not open_pairs:
+                    break
+                score, i = min(open_pairs)  # best score first, and from the left
+                found.append((-score, parts[0], parts[-1]))
+                parts[i : i + 2] = [parts[i] + parts[i + 1]]
+            found = [*found, (LOW, parts[0], parts[0])] if len(parts) == 1 else []
+            self.histories[piece] = found
+        return found
 
     def _stand(self, left: int, right: int) -> bool:
         """Whether merging leaves these two pieces side by side; ``left`` is -1 at the start."""
+        before, after = self._merges(left) if left >= 0 else [(LOW, "", "")], self._merges(right)
+        stand = bool(before and after)
+        i = j = 0
+        while stand:
+            (x, _, end), (y, start, _) = before[i], after[j]
+            across = self.scores.get(end + start, LOW) if end else LOW
+            if across > x and across >= y:
+                stand = False
+            elif x == y == LOW:
+                break
+            elif x >= y:
+                i += 1
+            else:
+                j += 1
         if len(self.pairs) >= REMEMBERED_PAIRS:
             self.pairs.clear()
-        pair = [self.pieces[i] for i in (left, right) if i >= 0]
-        self.pairs[left, right] = self._merged("".join(pair)) == pair
-        return self.pairs[left, right]
+        self.pairs[left, right] = stand
+        return stand
 
     def _best_path(self, text: str) -> list[int]:
         """The encoding of a text of known characters."""
-        low = float("-inf")
-        best = [0.0] + [low] * len(text)
+        best = [0.0] + [LOW] * len(text)
         last = [-1] * (len(text) + 1)
-        pairs, merges = self.pairs, self.merges
-        for end, (size, piece, score) in self.automaton.iter(text):
-            end += 1
-            score += best[end - size]
-            if score > best[end]:
-                if merges:
-                    stand = pairs.get((last[end - size], piece))
-                    if not (self._stand(last[end - size], piece) if stand is None else stand):
-                        continue
-                best[end], last[end] = score, piece
+        if self.merges:
+            known = self.pairs.get
+            for end, (size, piece, score) in self.automaton.iter(text):
+                end += 1
+                if best[end] == LOW:  # else the one piece that can end here is found
+                    start = end - size
+                    stand = known((last[start], piece))
+                    if stand is None:
+                        stand = self._stand(last[start], piece)
+                    if stand and best[start] != LOW:
+                        best[end], last[end] = best[start] + score, piece
+        else:
+            for end, (size, piece, score) in self.automaton.iter(text):
+                score += best[end + 1 - size]
+                if score > best[end + 1]:
+                    best[end + 1], last[end + 1] = score, piece
         path, at = [], len(text)
         while at:
-            if best[at] == low:  # a character that only occurs inside longer pieces
+            if best[at] == LOW:  # a character that only occurs inside longer pieces
                 return [i for c in text for i in self._bytes(c)]
             path.append(last[at])
             at -= len(self.pieces[last[at]])
@@ -136,6 +167,12 @@ class Vocabulary:
         return text.removeprefix(" ")
 
 
+@lru_cache(maxsize=1)
+def _vocabulary(model: bytes) -> Vocabulary:
+    """One vocabulary a Python worker: its later tasks go on with the words it remembers."""
+    return Vocabulary.from_model(model)
+
+
 def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
     """``doc_id, pieces, n_pieces, restored`` for every row of ``docs``.
 
@@ -148,7 +185,7 @@ def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = Vocabulary.from_model(model)
+        vocabulary = _vocabulary(model)
         for batch in batches:
             for start in range(0, len(batch), 500):
                 part = batch.slice(start, 500)
