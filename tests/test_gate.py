@@ -61,9 +61,37 @@ def test_gate_keeps_latest_accepted(spark, scratch):
 def test_gate_rerun_changes_nothing(spark, scratch):
     _land(spark, f"{scratch}/in")
     root = f"{scratch}/store"
-    first = _table(submissions.film_submission_gate(spark, f"{scratch}/in", root=root))
-    again = _table(submissions.film_submission_gate(spark, f"{scratch}/in", root=root))
-    assert first == again
+    runs = []
+    for gate in 2 * [submissions.film_submission_gate] + 2 * [submissions.film_submission_gate_first_wins]:
+        where = root + gate.__name__
+        table = _table(gate(spark, f"{scratch}/in", root=where))
+        runs.append((table, sorted(map(tuple, spark.read.parquet(f"{where}/decisions.parquet").collect()))))
+    assert runs[0] == runs[1] and runs[2] == runs[3]
+
+
+def test_stored_csv_keeps_extra_cells(spark, scratch):
+    land(spark, f"{scratch}/in", "submission_log", [(1, "a.csv", "x", _t(1), [*HEADER, "year"])], LOG_SCHEMA)
+    land(spark, f"{scratch}/in", "submission_rows", [(1, 0, "film", "actor", "7", "1999")], ROWS_SCHEMA)
+    submissions.film_submission_gate(spark, f"{scratch}/in", root=f"{scratch}/store")
+    stored = submissions.files.read_csv_files(spark, f"{scratch}/store/film-files", "file_name", submissions.STORED_FILM_SCHEMA)
+    assert [tuple(r) for r in stored.collect()] == [(0, "film", "actor", 7, "1999", "a.csv")]
+
+
+def test_submit_table_accepts_replaces_and_rejects(spark, scratch):
+    schema = "name string, lead_actor string, rating bigint, year string"
+    good = spark.createDataFrame([(' "A", b\nc ', "x", 7, ""), ("1917", "NA", 0, "1999")], schema)
+    submit = lambda df, name: submissions.submit_table(df, submissions.FILM_CONTRACT, f"{scratch}/store", name)
+    assert sorted(map(tuple, submit(good, "007").collect())) == [("007", ' "A", b\nc ', "x", 7, None), ("007", "1917", "NA", 0, "1999")]
+    submit(good.limit(1), "other")
+    with pytest.raises(submissions.ContractViolation) as failed:
+        submit(spark.createDataFrame([("a", None, 11, "")], schema), "007")
+    assert {(r["column_name"], r["check_name"]) for r in failed.value.rows} == {("lead_actor", "not_null"), ("rating", "le")}
+    with pytest.raises(ValueError):
+        submit(good, "../x")
+    assert submit(good.where("rating = 0"), "007").count() == 1
+    assert submit(good.limit(0), "007").count() == 0
+    films = spark.read.option("basePath", f"{scratch}/store/films").parquet(f"{scratch}/store/films/submission=other")
+    assert films.count() == 1
 
 
 def test_first_wins_refuses_later_submissions(spark, scratch):

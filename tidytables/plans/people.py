@@ -162,6 +162,29 @@ def unmatched_homeworlds(spark: SparkSession, source_dir: str) -> DataFrame:
     return lookup_join(counts, urls, "homeworld", "url", "left_anti").select("homeworld", "n_rows")
 
 
+def homeworld_resident_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Links that only the person (by homeworld) or only the planet (by residents) states.
+
+    ``problem`` says why: ``unknown_planet`` or ``not_in_residents`` for a
+    person's link, ``unknown_person`` or ``other_homeworld`` for a planet's.
+    """
+    people = cleaning.null_sentinels(current_people(spark, source_dir).select("url", "homeworld"), skip=["url"])
+    planets = planets_current_version(spark, source_dir).select("url", "residents")
+    side = lambda person, planet: (F.lit(person).alias("by_person"), F.lit(planet).alias("by_planet"))
+    named = people.where("homeworld is not null").select(F.col("url").alias("person_url"), F.col("homeworld").alias("planet_url"), *side(True, False))
+    listed = planets.select(F.explode("residents").alias("person_url"), F.col("url").alias("planet_url"), *side(False, True)).where("person_url is not null")
+    # One aggregate compares both sides, so a planet with very many people stays spread out.
+    links = named.union(listed).groupBy("person_url", "planet_url").agg(F.max("by_person").alias("by_person"), F.max("by_planet").alias("by_planet"))
+    one_sided = links.where("by_person != by_planet")
+    by_person = lookup_join(one_sided.where("by_person"), planets.select(F.col("url").alias("known")), "planet_url", "known", "left")
+    by_planet = one_sided.where("by_planet").join(people.select(F.col("url").alias("known")), F.col("person_url") == F.col("known"), "left")
+
+    def problem(links: DataFrame, unknown: str, known: str) -> DataFrame:
+        return links.select("person_url", "planet_url", F.when(F.col("known").isNull(), unknown).otherwise(known).alias("problem"))
+
+    return problem(by_person, "unknown_planet", "not_in_residents").union(problem(by_planet, "unknown_person", "other_homeworld"))
+
+
 def duplicate_planet_urls(spark: SparkSession, source_dir: str) -> DataFrame:
     """Planet URLs found in two or more planet rows, with rows and distinct versions."""
     return (
@@ -321,7 +344,7 @@ def planets_ingest(
     ``clean_planets`` stays in place.
     """
     root = root or job_root(spark, "planets_ingest")
-    responses = landed(spark, source_dir, "api_pages")
+    responses = landed(spark, source_dir, "api_pages").where(F.col("endpoint") == "planets")
     if quarantine_unusable:
         write_table(api.quarantine(responses), root, "api_quarantine")
     write_table(_raw_stage(responses, "planets", quarantine_unusable), root, "raw_planets")
@@ -339,7 +362,7 @@ def people_ingest(
 ) -> DataFrame:
     """Land people responses as ``raw_people``, then store ``clean_people``."""
     root = root or job_root(spark, "people_ingest")
-    responses = landed(spark, source_dir, "api_pages")
+    responses = landed(spark, source_dir, "api_pages").where(F.col("endpoint") == "people")
     if quarantine_unusable:
         write_table(api.quarantine(responses), root, "api_quarantine")
     write_table(_raw_stage(responses, "people", quarantine_unusable), root, "raw_people")

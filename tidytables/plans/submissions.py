@@ -25,9 +25,11 @@ from tidytables.functions.text import is_safe_key
 from tidytables.operators.contracts import (
     FILM_CONTRACT,
     WHOLE_TEXT_PATTERN,
+    Contract,
     failures_count,
     report_rows,
     submission_checks,
+    validate,
 )
 from tidytables.operators.joins import lookup_join
 from tidytables.session import job_root, landed
@@ -42,6 +44,7 @@ STORED_FILM_SCHEMA = T.StructType(
         T.StructField("name", T.StringType()),
         T.StructField("lead_actor", T.StringType()),
         T.StructField("rating", T.LongType()),
+        T.StructField("extra", T.StringType()),
     ]
 )
 # A decimal number as submitted text, padding not allowed: optional sign,
@@ -53,21 +56,8 @@ DECISION_SCHEMA = (
 )
 
 
-# Up to this many submission ids are pushed into the cell scan as an IN
-# filter (Parquet skips row groups by their id range); more use a semi-join.
-MAX_PUSHED_IDS = 10_000
-
-
 def cells_of(cells: DataFrame, log: DataFrame) -> DataFrame:
-    """The cells of the submissions in ``log``.
-
-    A small set of submissions (a micro-batch, one file name) reaches the
-    scan as a pushed-down filter, so only row groups that can hold those ids
-    are read; a large set is a semi-join.
-    """
-    ids = log.select("submission_id").limit(MAX_PUSHED_IDS + 1).collect()
-    if len(ids) <= MAX_PUSHED_IDS:
-        return cells.where(F.col("submission_id").isin([r["submission_id"] for r in ids]))
+    """The cells of the submissions in ``log``."""
     return cells.join(log.select("submission_id"), "submission_id", "left_semi")
 
 
@@ -89,9 +79,10 @@ def _checks_of(spark, source_dir):
 
 
 def check_columns(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per submission and declared column: 0 if the header has it, else 1."""
-    r = _checks_of(spark, source_dir)
-    return r.where(F.col("check_name") == "exists").select("submission_id", "column_name", "violations")
+    """Per submission and declared column: 0 if the header has it, else 1.  Reads headers only."""
+    absent = lambda name: F.when(F.array_contains("header", name), 0).otherwise(1).cast("bigint")
+    checks = [F.struct(F.lit(n).alias("column_name"), absent(n).alias("violations")) for n in FILM_CONTRACT.names]
+    return landed(spark, source_dir, "submission_log").select("submission_id", F.inline(F.array(*checks)))
 
 
 def check_types(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -167,7 +158,7 @@ def apply_submissions(
     loaded.  With ``if_exists="replace"`` a name takes the latest accepted
     submission unless a newer one is already loaded; with ``"error"`` a name
     already loaded refuses every later submission.  Reapplying the same
-    submissions changes nothing, so a restarted run is safe.
+    submissions gives the same decisions and tables, so a restarted run is safe.
 
     The film partitions are filled from the validated cells (the same rows
     the CSV holds, typed by the contract) or, with ``load_from="csv"``, by
@@ -193,8 +184,8 @@ def apply_submissions(
     if state is not None:
         prev = state.select("file_name", F.struct("submitted_at", "submission_id").alias("s"))
         best = best.join(prev, "file_name", "left")
-        keep = F.col("s").isNull() | (F.col("b") > F.col("s")) if if_exists == "replace" else F.col("s").isNull()
-        best = best.where(keep)
+        # The submission that fills a name stays its winner when it is applied again.
+        best = best.select("file_name", (F.greatest("b", "s") if if_exists == "replace" else F.coalesce("s", "b")).alias("b"))
     winners = best.select(F.col("b.submission_id").alias("winner_id"))
     labelled = decided.join(winners, decided["submission_id"] == winners["winner_id"], "left")
     decision = (
@@ -232,7 +223,7 @@ def apply_submissions(
     try:
         empty = [r["file_name"] for r in loaded.where(F.col("n_rows") == 0).select("file_name").collect()]
         files.write_csv_files(
-            winner_cells, f"{root}/film-files", "file_name", "row_index", ["name", "lead_actor", "rating"], empty
+            winner_cells, f"{root}/film-files", "file_name", "row_index", CELL_COLUMNS, empty
         )
         if load_from == "csv":
             names = [r["file_name"] for r in loaded.select("file_name").collect()]
@@ -273,6 +264,37 @@ def film_submission_gate(
     return files.read_films(spark, f"{root}/films")
 
 
+def submit_table(df: DataFrame, contract: Contract, root: str, name: str) -> DataFrame:
+    """Submit one table under a file name; return it as loaded, with ``submission`` first.
+
+    An unsafe name raises ``ValueError`` and a table that breaks the contract
+    ``ContractViolation`` with every failure; both leave storage as it was.
+    An accepted table is stored as CSV with all its columns and loaded as that
+    name's partition of ``films``, in place of an earlier one.  Empty text
+    becomes null.  Columns hold text or numbers; none is named ``submission``.
+    """
+    files.check_key(name)
+    table = df.select(*[F.nullif(F.col(f.name), F.lit("")).alias(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in df.schema.fields])
+    table = table.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        validate(table, contract)
+        files.replace_table(table, f"{root}/film-files", "file_name", name, "csv")
+        files.replace_table(table, f"{root}/films", "submission", name, "parquet")
+    finally:
+        table.unpersist()
+    schema = T.StructType([*df.schema.fields, T.StructField("submission", T.StringType())])
+    return files.read_partitioned(df.sparkSession, f"{root}/films", schema, "submission", [name]).select("submission", *df.columns)
+
+
+def submit_film_table(spark: SparkSession, source_dir: str, name: str = "films.csv", root: str | None = None) -> DataFrame:
+    """Submit all complete and well rated film rows as one table under ``name``."""
+    cells = landed(spark, source_dir, "submission_rows").dropDuplicates(["submission_id", "row_index"])
+    rating = F.when(F.col("rating").rlike(WHOLE_TEXT_PATTERN), F.col("rating").try_cast("bigint"))
+    films = cells.withColumn("rating", rating).where("name != '' and lead_actor != '' and rating between 0 and 10")
+    films = films.select("submission_id", "row_index", "name", "lead_actor", "rating", "extra")
+    return submit_table(films, FILM_CONTRACT, root or job_root(spark, "submit_film_table"), name)
+
+
 def film_submission_decisions(
     spark: SparkSession, source_dir: str, root: str | None = None, if_exists: str = "replace"
 ) -> DataFrame:

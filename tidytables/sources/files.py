@@ -27,9 +27,6 @@ from tidytables.sources.storage import path_exists
 # Rows of one key written by one task at most; a larger key is split over
 # several tasks (and part files) in its folder.
 ROWS_PER_WRITE_TASK = 200_000
-# Partitioned writes create one file per key folder; spreading them over
-# several tasks per core overlaps the file-system latency of creating them.
-WRITE_TASKS_PER_CORE = 4
 
 CSV_WRITE_OPTIONS = {
     "header": "true",
@@ -80,11 +77,11 @@ def _clustered(df: DataFrame, key_col: str, order_col: str) -> DataFrame:
     Without this every task writes a file into every key folder it holds
     rows of.  Keys are hashed together with a chunk number of
     ``ROWS_PER_WRITE_TASK`` rows, so a key holding a large share of the rows
-    is still spread over many tasks.
+    is still spread over many tasks.  The number of tasks is left to adaptive
+    execution, so that it follows the size of the data.
     """
     chunk = F.floor(F.col(order_col) / F.lit(ROWS_PER_WRITE_TASK))
-    tasks = df.sparkSession.sparkContext.defaultParallelism * WRITE_TASKS_PER_CORE
-    return df.repartition(tasks, F.col(key_col), chunk).sortWithinPartitions(key_col, order_col)
+    return df.repartition(F.col(key_col), chunk).sortWithinPartitions(key_col, order_col)
 
 
 def _partitioned_writer(df: DataFrame, root: str):
@@ -175,6 +172,19 @@ def replace_partitions(
         )
 
 
+def replace_table(df: DataFrame, root: str, key_col: str, key: str, kind: str) -> None:
+    """Store one whole table of any columns as ``<root>/<key_col>=<key>``, as ``csv`` or ``parquet``.
+
+    Only that folder is replaced.  CSV files get a header with all columns.
+    """
+    options = CSV_WRITE_OPTIONS if kind == "csv" else {}
+    if df.isEmpty():  # no row names the folder, so it is written by itself
+        df.limit(0).coalesce(1).write.mode("overwrite").options(**options).format(kind).save(f"{root}/{key_col}={check_key(key)}")
+        return
+    keyed = df.withColumn(key_col, F.lit(check_key(key)))
+    _partitioned_writer(keyed, root).options(**options).partitionBy(key_col).format(kind).save(root)
+
+
 def read_partitioned(
     spark: SparkSession, table_root: str, schema: T.StructType, part_col: str, keys: Iterable[str] | None = None
 ) -> DataFrame:
