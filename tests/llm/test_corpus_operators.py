@@ -80,6 +80,15 @@ def test_main_text_leaves_out_page_furniture():
     assert len(html_text.main_text("<div>" * 3000 + "deep" + "</div>" * 3000)) == 4
 
 
+def test_main_text_keeps_articles_in_layouts_named_after_furniture():
+    text = "Some text, long enough to read, about nothing."
+    page = f"""<div class="layout has-sidebar"><article><h2 id="search-results">Found</h2><p>{text}</p><p title="the hidden cost">Cost</p>
+    <p hidden>Not shown</p></article><div class="sidebar"><p>Side</p></div></div>"""
+    assert html_text.main_text(page) == f"Found\n{text}\nCost"
+    assert html_text.main_text(f'<div class="has-sidebar"><p>{text}</p><div class="sidebar"><p>Side</p></div></div>') == text
+    assert html_text.main_text(f'<div><p>{text}</p></div><div class="comments"><p>{text} Yes!</p><p>{text} No!</p></div>') == text
+
+
 def test_extract_text_keeps_rows(spark):
     pages = spark.createDataFrame([(1, None, "<p>a</p>", 5), (1, None, "<p>a</p>", 5), (None, "u", None, 6)], "page_id long, url string, html string, text int")
     got = html_text.extract_text(pages).collect()

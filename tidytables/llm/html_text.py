@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 
 # Elements whose content is not text to read.
 SKIPPED = frozenset(
-    "script style noscript template head title nav footer aside form button select textarea option "
+    "script style noscript template head title nav footer aside button select textarea option "
     "svg math iframe object embed canvas audio video dialog menu datalist".split()
 )
 # Elements without an end tag.
@@ -40,12 +40,16 @@ FURNITURE = frozenset(
     "newsletter subscribe subscription signup login share sharing social related recommended comment comments disqus respond "
     "replies widget toolbar pagination pager search complementary contentinfo".split()
 )
+# Those of them whose parts may well have more text than a short article.
+WORDY = frozenset("comment comments disqus respond replies cookie cookies consent gdpr newsletter subscribe subscription related".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 hgroup".split())
+ARTICLES = frozenset(("article", "main"))
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>", re.S
 )
-MARKS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
-HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
+ATTRIBUTE = re.compile(r"([^\s\"'=/>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
+UNSEEN = re.compile(r"display\s*:\s*none", re.I)
 WORDS = re.compile(r"[a-z]+")
 
 
@@ -56,22 +60,32 @@ class Element:
     tag: str
     parent: int
     skipped: bool
+    marks: frozenset[str] = frozenset()  # why it looks like furniture
     points: float = 0.0
     chars: int = 0
     linked: int = 0
     children: list[int] = field(default_factory=list)
 
 
-def _furniture(tag: str, attributes: str, in_article: bool) -> bool:
+def _furniture(tag: str, attributes: str, in_article: bool) -> tuple[bool, frozenset[str]]:
+    """Whether an element is surely not text to read, and the words that make it look like furniture."""
     if tag in SKIPPED or (tag == "header" and not in_article):
-        return True
-    if not attributes or tag in ("html", "body", "article", "main"):
-        return False
-    if HIDDEN.search(attributes):
-        return True
-    marks = " ".join(a or b or c for a, b, c in MARKS.findall(attributes)).lower()
-    words = set(WORDS.findall(marks))
-    return not FURNITURE.isdisjoint(words) or ("header" in words and not in_article)
+        return True, frozenset()
+    marks = frozenset(("form",)) if tag == "form" else frozenset()
+    if not attributes or tag in ("html", "body"):
+        return False, marks
+    named: dict[str, str] = {}
+    for name, a, b, c in ATTRIBUTE.findall(attributes):
+        named.setdefault(name.lower(), a or b or c)
+    if tag not in ARTICLES and ("hidden" in named or named.get("aria-hidden", "").lower() == "true" or UNSEEN.search(named.get("style", ""))):
+        return True, marks
+    told = ["class", "id", "role"]
+    if tag in HEADINGS or tag in ("p", "pre", "blockquote") or tag not in BLOCKS | {"form"}:
+        if in_article:
+            return False, marks
+        told.remove("id")  # there an anchor, often made from the text itself
+    words = frozenset(WORDS.findall(" ".join(named.get(t, "") for t in told).lower()))
+    return "header" in words and not in_article and tag not in ARTICLES, marks | (words & FURNITURE)
 
 
 def parse(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
@@ -98,7 +112,7 @@ def parse(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
         nonlocal links, articles
         for tag, _ in stack[depth:]:
             links -= tag == "a"
-            articles -= tag in ("article", "main")
+            articles -= tag in ARTICLES
         del stack[depth:]
 
     position = 0
@@ -130,8 +144,8 @@ def parse(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
             else:
                 text.append(" " if tag in ("br", "img", "wbr") and tag != "wbr" else "")
             continue
-        skipped = _furniture(tag, attributes, articles > 0)
-        if tag in BLOCKS or skipped:
+        skipped, marks = _furniture(tag, attributes, articles > 0)
+        if tag in BLOCKS or skipped or marks:
             end_line()
             open_tags = [t for t, _ in stack]
             if "p" in open_tags and tag in BLOCKS:  # a paragraph holds no blocks
@@ -144,27 +158,67 @@ def parse(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
                         close(i)
                         break
             parent = stack[-1][1]
-            tree.append(Element(tag, parent, skipped or tree[parent].skipped))
+            tree.append(Element(tag, parent, skipped or tree[parent].skipped, marks))
             tree[parent].children.append(len(tree) - 1)
             stack.append((tag, len(tree) - 1))
         else:
             stack.append((tag, stack[-1][1]))
         links += tag == "a"
-        articles += tag in ("article", "main")
+        articles += tag in ARTICLES
     if at < len(page):
         text.append(page[at:])
     end_line()
     return tree, lines
 
 
+def _points(tree: list[Element], node: int, line: str) -> float:
+    points = 1 + line.count(",") + line.count("、") + min(len(line) / 100, 3)
+    return points * (1 - tree[node].linked / max(1, tree[node].chars))
+
+
+def _skip_furniture(tree: list[Element], lines: list[tuple[int, str]]) -> list[tuple[int, str]]:
+    """Skip the elements that look like furniture, and return the lines outside them.
+
+    A layout is often named after a part of it, as in ``has-sidebar``.  So an
+    element stays that holds an article, or most of what there is to read on a
+    page whose articles hold little.
+    """
+    if not any(e.marks for e in tree):
+        return lines
+    points, chars, linked = [0.0] * len(tree), [e.chars for e in tree], [e.linked for e in tree]
+    for node, line in lines:
+        points[node] += _points(tree, node, line)
+    has_article, has_title, in_articles = [False] * len(tree), [False] * len(tree), 0.0
+    for i in range(len(tree) - 1, 0, -1):  # children follow their parents
+        e, up = tree[i], tree[i].parent
+        if e.tag in ARTICLES and not e.marks and not e.skipped and chars[i] and linked[i] < 0.3 * chars[i]:
+            has_article[i] = True
+            in_articles = max(in_articles, points[i])
+        has_title[i] |= e.tag == "h1"
+        points[up] += points[i]
+        chars[up] += chars[i]
+        linked[up] += linked[i]
+        has_article[up] |= has_article[i]
+        has_title[up] |= has_title[i]
+    for i, e in enumerate(tree[1:], 1):
+        if e.marks and e.tag not in ARTICLES and not has_article[i]:
+            share = 0.9 if e.marks <= WORDY and not has_title[i] else 0.5
+            e.skipped |= in_articles >= 0.2 * points[0] or points[i] <= share * points[0]
+        e.skipped |= tree[e.parent].skipped
+    for e in tree:
+        if e.skipped:
+            e.chars = e.linked = 0
+    return [(node, line) for node, line in lines if not tree[node].skipped]
+
+
 def main_text(page: str | None) -> str:
     """The lines of a page's main part, joined by line breaks; empty if it has none."""
     if not page:
         return ""
     tree, lines = parse(page)
+    lines = _skip_furniture(tree, lines)
     for node, line in lines:
-        points = 1 + line.count(",") + line.count("、") + min(len(line) / 100, 3)
-        points *= 1 - tree[node].linked / max(1, tree[node].chars)
+        points = _points(tree, node, line)
         # A paragraph's container gets all its points, the next ones half, a third, ...
         node = tree[node].parent if tree[node].tag in PARAGRAPHS or tree[node].tag == "li" else node
         for share in (1, 2, 3, 4, 5):
@@ -185,7 +239,7 @@ def main_text(page: str | None) -> str:
     best = max(range(len(tree)), key=scores.__getitem__)
     up = best
     while up > 0:  # parts of one article belong together
-        if tree[up].tag in ("article", "main"):
+        if tree[up].tag in ARTICLES:
             best = up
         up = tree[up].parent
     kept = {best}
