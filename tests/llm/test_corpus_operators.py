@@ -89,6 +89,13 @@ def test_main_text_keeps_articles_in_layouts_named_after_furniture():
     assert html_text.main_text(f'<div><p>{text}</p></div><div class="comments"><p>{text} Yes!</p><p>{text} No!</p></div>') == text
 
 
+def test_main_text_keeps_short_paragraphs_in_wrappers_of_their_own():
+    long, short = "Many words, and more, " * 8 + "to the end of it all.", "A short paragraph that ends the article."
+    for first, last in (("<div><p>", "</p></div>"), ("<div><div><p>", "</p></div></div>"), ("<section><h2>Part</h2><p>", "</p></section>")):
+        page = f"<body><div>{first}{long}{last}{first}{short}{last}</div><div><ul><li><a href=/>Home</a></li></ul></div></body>"
+        assert html_text.main_text(page).replace("Part\n", "") == f"{long}\n{short}"
+
+
 def test_extract_text_keeps_rows(spark):
     pages = spark.createDataFrame([(1, None, "<p>a</p>", 5), (1, None, "<p>a</p>", 5), (None, "u", None, 6)], "page_id long, url string, html string, text int")
     got = html_text.extract_text(pages).collect()

@@ -211,16 +211,36 @@ def _skip_furniture(tree: list[Element], lines: list[tuple[int, str]]) -> list[t
     return [(node, line) for node, line in lines if not tree[node].skipped]
 
 
+def _wrappers(tree: list[Element], lines: list[tuple[int, str]]) -> list[bool]:
+    """Which elements only wrap one paragraph, with or without headings, beside others that do the same."""
+    own = {node for node, _ in lines}
+    wraps, texts = [False] * len(tree), [0] * len(tree)
+    for i in range(len(tree) - 1, 0, -1):  # children follow their parents
+        e = tree[i]
+        wraps[i] = e.tag in ("div", "section", "center") and texts[i] == 1 and i not in own
+        if not e.skipped and e.tag not in HEADINGS and (i in own or texts[i]):
+            texts[e.parent] += 1 if wraps[i] or e.tag in PARAGRAPHS else 2
+    beside = [0] * len(tree)
+    for i, e in enumerate(tree[1:], 1):
+        beside[e.parent] += wraps[i]
+    for i, e in enumerate(tree[1:], 1):
+        wraps[i] = wraps[i] and (beside[e.parent] > 1 or wraps[e.parent])
+    return wraps
+
+
 def main_text(page: str | None) -> str:
     """The lines of a page's main part, joined by line breaks; empty if it has none."""
     if not page:
         return ""
     tree, lines = parse(page)
     lines = _skip_furniture(tree, lines)
+    wraps = _wrappers(tree, lines)
     for node, line in lines:
         points = _points(tree, node, line)
         # A paragraph's container gets all its points, the next ones half, a third, ...
         node = tree[node].parent if tree[node].tag in PARAGRAPHS or tree[node].tag == "li" else node
+        while wraps[node]:  # it stands for its paragraph
+            node = tree[node].parent
         for share in (1, 2, 3, 4, 5):
             if node < 0:
                 break
