@@ -114,6 +114,18 @@ def test_pseudonyms_keep_format_and_links():
     assert sorted(pseudonyms.permute(i, 7, 11, b"k", "t") for i in range(77)) == list(range(77))
 
 
+def test_account_numbers_end_where_other_words_follow():
+    # Example numbers from the published format, not of real accounts.
+    numbers = ["AT61 1904 3002 3457 3201", "AT611904300234573201", "BE68 5390 0754 7034", "ES91 2100 0418 4502 0005 1332", "DE89 3704 0044 0532 0130 00"]
+    for number in numbers:
+        alone, _ = pseudonyms.pseudonymize_text(number, b"k")
+        assert alone != number
+        for before, after in (("", " BIC"), ("", " BANK OF 12"), ("", " 100 EUR"), ("NR12 ", " BIC")):
+            assert pseudonyms.pseudonymize_text(before + number + after, b"k") == (before + alone + after, 1)
+    both, n = pseudonyms.pseudonymize_text(" ".join(numbers), b"k")
+    assert n == len(numbers) and not [x for x in numbers if x in both]
+
+
 def test_pseudonymize_keeps_other_columns(spark):
     docs = docs_of(spark, ODD).withColumn("n_replaced", F.lit("old"))
     got = pseudonyms.pseudonymize(docs, b"k").orderBy("doc_id").collect()

@@ -32,6 +32,17 @@ FOUND = re.compile(
 )
 # All of them hold a digit or an at sign.
 MAYBE = re.compile(r"[0-9@]")
+IBAN_START = re.compile(r"\b[A-Z]{2}\d{2}")
+# Characters of an account number by country.
+IBAN_LENGTHS = {
+    country[:2]: int(country[2:])
+    for country in (
+        "AD24 AE23 AL28 AT20 AZ28 BA20 BE16 BG22 BH22 BI27 BR29 BY28 CH21 CR22 CY28 CZ24 DE22 DJ27 DK18 DO28 EE20 EG29 ES24 FI18 FK18 "
+        "FO18 FR27 GB22 GE22 GI23 GL18 GR27 GT28 HN28 HR21 HU28 IE22 IL23 IQ23 IS26 IT27 JO30 KW30 KZ20 LB28 LC32 LI21 LT20 LU20 LV21 "
+        "LY25 MC27 MD24 ME22 MK19 MN20 MR27 MT31 MU30 NI28 NL18 NO15 OM23 PK24 PL28 PS29 PT25 QA29 RO24 RS22 RU33 SA24 SC31 SD18 SE24 "
+        "SI19 SK24 SM27 SO23 ST25 SV28 TL23 TN24 TR26 UA29 VA22 VG24 XK20 YE30"
+    ).split()
+}
 FIRST_DAY, DAYS = dt.date(1900, 1, 1).toordinal(), 73049  # up to 2099-12-31
 
 
@@ -95,15 +106,27 @@ def _card(text: str, key: bytes) -> str | None:
     return "".join(next(new) if c.isdigit() else c for c in text)
 
 
-def _iban(text: str, key: bytes) -> str | None:
-    def rest(compact: str) -> int:
-        return int("".join(str(int(c, 36)) for c in compact[4:] + compact[:4])) % 97
+def _iban_rest(compact: str) -> int:
+    return int("".join(str(int(c, 36)) for c in compact[4:] + compact[:4])) % 97
+
+
+def _iban_end(text: str) -> int:
+    """Where the account number at the start of ``text`` ends, as capital words or numbers may follow it; 0 if there is none."""
+    ends = [m.end() for m in re.finditer(r"[A-Z0-9]+", text)][::-1]
+    length = IBAN_LENGTHS.get(text[:2])
+    if length:  # the whole text is tried too, for numbers longer than the country's
+        ends = [e for e in ends if e - text.count(" ", 0, e) == length] + ends[:1]
+    for end in ends:
+        compact = text[:end].replace(" ", "")
+        if 15 <= len(compact) <= 34 and _iban_rest(compact) == 1:
+            return end
+    return 0
+
 
+def _iban(text: str, key: bytes) -> str:
     compact = text.replace(" ", "")
-    if not 15 <= len(compact) <= 34 or rest(compact) != 1:
-        return None
     body = permute_characters(compact[4:], key, "iban" + compact[:2])
-    new = iter(f"{compact[:2]}{98 - rest(compact[:2] + '00' + body):02d}{body}")
+    new = iter(f"{compact[:2]}{98 - _iban_rest(compact[:2] + '00' + body):02d}{body}")
     return "".join(c if c == " " else next(new) for c in text)
 
 
@@ -175,15 +198,24 @@ RULES = {
 
 def pseudonymize_text(text: str, key: bytes) -> tuple[str, int]:
     """A text with its personal data replaced, and how many values were."""
-    replaced = 0
-
-    def replace(m: re.Match) -> str:
-        nonlocal replaced
-        new = RULES[m.lastgroup](m[0], key)
-        replaced += new is not None
-        return m[0] if new is None else new
-
-    return (FOUND.sub(replace, text), replaced) if MAYBE.search(text) else (text, 0)
+    if not MAYBE.search(text):
+        return text, 0
+    parts, done, at, replaced = [], 0, 0, 0
+    while m := FOUND.search(text, at):
+        start, at = m.span()
+        if m.lastgroup == "iban":
+            end = _iban_end(m[0])
+            if not end:  # another may begin inside
+                later = IBAN_START.search(text, start + 4, at)
+                at = later.start() if later else at
+                continue
+            at = start + end
+        new = RULES[m.lastgroup](text[start:at], key)
+        if new is not None:
+            parts += text[done:start], new
+            done = at
+            replaced += 1
+    return "".join([*parts, text[done:]]), replaced
 
 
 def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
