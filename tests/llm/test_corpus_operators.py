@@ -224,6 +224,16 @@ def test_mix_comes_near_its_targets(spark):
     assert mixing.mix_sources(docs.limit(0)).collect() == []
 
 
+def test_mix_takes_each_row_without_id_once(spark):
+    rng = random.Random(8)
+    docs = docs_of(spark, [" ".join(words(rng, rng.randrange(1, 90))) for _ in range(200)])
+    nameless = docs.withColumn("doc_id", F.when(F.col("doc_id") % 4 == 0, F.col("doc_id")))
+    taken = sum(r.taken for r in mixing.mix_sources(nameless).collect())
+    mixed = mixing.materialize_mix(nameless)
+    assert abs(mixed.agg(F.sum(mixing.word_count(F.col("text")))).first()[0] - taken) <= 4 * 45
+    assert mixed.count() <= 2 * docs.count()
+
+
 def test_fingerprints_follow_edits(spark):
     rng = random.Random(7)
     base = words(rng, 200, 5000)

@@ -92,26 +92,23 @@ def apportion(parties: DataFrame, seats: int, keys: Sequence[str], weight: str)
     return first.select(*keys, F.col("_held").alias("_n")).unionByName(won).groupBy(*keys).agg(F.sum("_n").alias("seats"))
 
 
-def mix_sources(
+def _sized(docs: DataFrame, *columns: Column) -> DataFrame:
+    """Id, source and size of every row, with the hash of its text where it has no id, and ``columns``."""
+    own = F.when(F.col("doc_id").isNull(), F.xxhash64("text"))
+    return docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), own.alias("_own"), *columns)
+
+
+def _mixed(
     docs: DataFrame,
+    carry: bool,
     weights: Sequence[float] = (3, 1, 2),
     total_share: float = 1.5,
     max_repeat: float = 2.0,
     seed: int = 17,
     block_words: int = BLOCK_WORDS,
 ) -> DataFrame:
-    """How many words of every document the mix takes.
-
-    Returns ``doc_id, source, size, source_size, target, taken`` for every row
-    of ``docs``, which needs ``doc_id, text, source``; other columns are ignored.
-    ``taken`` counts repeats and is at most ``max_repeat`` times ``size``.  The
-    last document of a shard's quota may be taken in part, from its start.
-
-    Null or empty texts have size 0 and nothing is taken of them.  A null source
-    is a source of its own.  Repeated rows each count.  An empty table gives an
-    empty result.  Equal input and seed give equal results.
-    """
-    sizes = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "mix-sizes")
+    """The rows of ``mix_sources``; with ``carry`` each has its whole row of ``docs`` in ``_row``."""
+    sizes = stored(_sized(docs), "mix-sizes")
     sources = source_targets(sizes, weights, total_share, max_repeat)
     corpus = sources.agg(F.sum(F.col("source_size") + F.col("n_docs")).alias("n"), F.sum("target").alias("t")).first()
     shard_words = max(SHARD_WORDS, (corpus["n"] or 0) / MAX_SHARDS)
@@ -121,13 +118,16 @@ def mix_sources(
         "target",
         F.greatest(F.lit(1), F.ceil((F.col("source_size") + F.col("n_docs")) / F.lit(shard_words))).alias("_shards"),
     )
-    dealt = (
-        sizes.join(plan, F.col("source").eqNullSafe(F.col("_source")))
-        .drop("_source")
-        .withColumn("_at", F.xxhash64(F.lit(seed), "doc_id", "size"))
-        .withColumn("_shard", F.pmod(F.xxhash64(F.lit(seed + 1), "doc_id"), F.col("_shards")))
-    )
-    shards = dealt.groupBy("source", "_shard").agg(
+
+    def deal(rows: DataFrame) -> DataFrame:
+        return (
+            rows.join(plan, F.col("source").eqNullSafe(F.col("_source")))
+            .drop("_source")
+            .withColumn("_at", F.xxhash64(F.lit(seed), "doc_id", "size", "_own"))
+            .withColumn("_shard", F.pmod(F.xxhash64(F.lit(seed + 1), "doc_id", "_own"), F.col("_shards")))
+        )
+
+    shards = deal(sizes).groupBy("source", "_shard").agg(
         F.sum("size").alias("_words"),
         (F.first("target") * F.sum("size") / F.greatest(F.first("source_size"), F.lit(1))).alias("_weight"),
     )
@@ -138,29 +138,48 @@ def mix_sources(
         F.col("source").alias("_source"), F.col("_shard").alias("_s"), "seats"
     )
     in_shard = Window.partitionBy("source", "_shard")
-    end = F.sum("size").over(in_shard.orderBy("_at", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0))
-    laid = dealt.withColumn("_start", end - F.col("size")).withColumn("_words", F.sum("size").over(in_shard))
+    end = F.sum("size").over(in_shard.orderBy("_at", "doc_id", "size", "_own").rowsBetween(Window.unboundedPreceding, 0))
     quota = F.least(F.col("seats") * F.lit(block_words), F.floor(F.col("_words") * F.lit(float(max_repeat))))
     passes = F.coalesce(F.floor(F.col("_quota") / F.nullif(F.col("_words"), F.lit(0))), F.lit(0))
     rest = F.col("_quota") - passes * F.col("_words") - F.col("_start")
     taken = passes * F.col("size") + F.least(F.greatest(rest, F.lit(0)), F.col("size"))
+    rows = deal(_sized(docs, F.struct(*docs.columns).alias("_row")) if carry else sizes)
+    laid = rows.withColumn("_start", end - F.col("size")).withColumn("_words", F.sum("size").over(in_shard))
     return (
         laid.join(quotas, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_shard") == F.col("_s")))
         .withColumn("_quota", quota)
-        .select("doc_id", "source", "size", "source_size", "target", taken.cast("long").alias("taken"))
+        .withColumn("taken", taken.cast("long"))
     )
 
 
+def mix_sources(docs: DataFrame, **options) -> DataFrame:
+    """How many words of every document the mix takes.
+
+    Returns ``doc_id, source, size, source_size, target, taken`` for every row
+    of ``docs``, which needs ``doc_id, text, source``; other columns are ignored.
+    ``taken`` counts repeats and is at most ``max_repeat`` times ``size``.  The
+    last document of a shard's quota may be taken in part, from its start.
+
+    Options are ``weights`` (3, 1, 2), ``total_share`` (1.5), ``max_repeat`` (2),
+    ``seed`` and ``block_words``.
+
+    Null or empty texts have size 0 and nothing is taken of them.  A null source
+    is a source of its own.  Repeated rows each count.  An empty table gives an
+    empty result.  Equal input and seed give equal results.
+    """
+    return _mixed(docs, False, **options).select("doc_id", "source", "size", "source_size", "target", "taken")
+
+
 def materialize_mix(docs: DataFrame, **options) -> DataFrame:
     """The mixed corpus itself, with the columns of ``docs``.
 
     A document appears once for each full time it is taken, and once more, cut
     after its last taken word, if it is also taken in part.  ``n_chars``, where
     present, is that of the text as it stands.  Documents of which nothing is
-    taken do not appear.  ``doc_id`` must be unique.
+    taken do not appear.  Rows with null or repeated ids each count for themselves.
     """
-    mix = mix_sources(docs, **options).where("taken > 0").select(
-        F.col("doc_id").alias("_id"), (F.col("taken") % F.col("size")).alias("_part"), (F.col("taken") / F.col("size")).cast("int").alias("_full")
+    mix = _mixed(docs, True, **options).where("taken > 0").select(
+        "_row.*", (F.col("taken") % F.col("size")).alias("_part"), (F.col("taken") / F.col("size")).cast("int").alias("_full")
     )
     # One array element a copy: null for the whole text, else its number of words.
     copies = F.concat(
@@ -173,7 +192,7 @@ def materialize_mix(docs: DataFrame, **options) -> DataFrame:
     body = F.split(F.regexp_replace("text", r"^[\x20\x09-\x0D]+", ""), starts_of_words)
     cut = F.concat(lead, F.array_join(F.slice(body, F.lit(1), F.col("_words").cast("int")), ""))
     text = F.when(F.col("_words").isNull(), F.col("text")).otherwise(cut)
-    out = docs.join(mix, F.col("doc_id").eqNullSafe(F.col("_id"))).withColumn("_words", F.explode(copies)).withColumn("text", text)
+    out = mix.withColumn("_words", F.explode(copies)).withColumn("text", text)
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.length("text").cast("long"))
     return out.select(*docs.columns)
