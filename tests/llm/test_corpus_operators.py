@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 import random
+from collections import Counter
 from itertools import combinations
 from pathlib import Path
 
@@ -220,7 +221,12 @@ def test_mix_comes_near_its_targets(spark):
         assert abs(sum(r.taken for r in own) - own[0].target) <= 2 * mixing.BLOCK_WORDS
     mixed = mixing.materialize_mix(docs)
     assert mixed.columns == docs.columns
-    assert mixed.agg(F.sum(mixing.word_count(F.col("text")))).first()[0] == sum(r.taken for r in rows)
+    copies = Counter(r.doc_id for r in mixed.collect())
+    assert mixed.select("doc_id", "text").subtract(docs.select("doc_id", "text")).count() == 0  # none is cut
+    assert all(r.taken // max(1, r.size) <= copies[r.doc_id] <= -(-r.taken // max(1, r.size)) for r in rows)
+    for source in {r.source for r in rows}:
+        own = [r for r in rows if r.source == source]
+        assert abs(sum(r.size * copies[r.doc_id] for r in own) - own[0].target) <= 45 + 2 * mixing.BLOCK_WORDS
     assert mixing.mix_sources(docs.limit(0)).collect() == []
 
 
@@ -228,10 +234,10 @@ def test_mix_takes_each_row_without_id_once(spark):
     rng = random.Random(8)
     docs = docs_of(spark, [" ".join(words(rng, rng.randrange(1, 90))) for _ in range(200)])
     nameless = docs.withColumn("doc_id", F.when(F.col("doc_id") % 4 == 0, F.col("doc_id")))
-    taken = sum(r.taken for r in mixing.mix_sources(nameless).collect())
-    mixed = mixing.materialize_mix(nameless)
-    assert abs(mixed.agg(F.sum(mixing.word_count(F.col("text")))).first()[0] - taken) <= 4 * 45
-    assert mixed.count() <= 2 * docs.count()
+    taken = {(r.doc_id, r.text): 0 for r in nameless.collect()}
+    for r in mixing.materialize_mix(nameless).collect():
+        taken[r.doc_id, r.text] += 1
+    assert max(taken.values()) <= 2 and len(taken) == 200
 
 
 def test_fingerprints_follow_edits(spark):

@@ -10,7 +10,7 @@ than it holds starts over, so its documents repeat.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -98,16 +98,15 @@ def _sized(docs: DataFrame, *columns: Column) -> DataFrame:
     return docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), own.alias("_own"), *columns)
 
 
-def _mixed(
+def _planned(
     docs: DataFrame,
-    carry: bool,
     weights: Sequence[float] = (3, 1, 2),
     total_share: float = 1.5,
     max_repeat: float = 2.0,
     seed: int = 17,
     block_words: int = BLOCK_WORDS,
-) -> DataFrame:
-    """The rows of ``mix_sources``; with ``carry`` each has its whole row of ``docs`` in ``_row``."""
+) -> tuple[DataFrame, DataFrame, Callable[[DataFrame, DataFrame], DataFrame]]:
+    """Sizes of all rows, the quota of each shard, and how to lay sized rows into the quotas."""
     sizes = stored(_sized(docs), "mix-sizes")
     sources = source_targets(sizes, weights, total_share, max_repeat)
     corpus = sources.agg(F.sum(F.col("source_size") + F.col("n_docs")).alias("n"), F.sum("target").alias("t")).first()
@@ -143,13 +142,16 @@ def _mixed(
     passes = F.coalesce(F.floor(F.col("_quota") / F.nullif(F.col("_words"), F.lit(0))), F.lit(0))
     rest = F.col("_quota") - passes * F.col("_words") - F.col("_start")
     taken = passes * F.col("size") + F.least(F.greatest(rest, F.lit(0)), F.col("size"))
-    rows = deal(_sized(docs, F.struct(*docs.columns).alias("_row")) if carry else sizes)
-    laid = rows.withColumn("_start", end - F.col("size")).withColumn("_words", F.sum("size").over(in_shard))
-    return (
-        laid.join(quotas, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_shard") == F.col("_s")))
-        .withColumn("_quota", quota)
-        .withColumn("taken", taken.cast("long"))
-    )
+
+    def lay(rows: DataFrame, quotas: DataFrame) -> DataFrame:
+        laid = deal(rows).withColumn("_start", end - F.col("size")).withColumn("_words", F.sum("size").over(in_shard))
+        return (
+            laid.join(quotas, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_shard") == F.col("_s")))
+            .withColumn("_quota", quota)
+            .withColumn("taken", taken.cast("long"))
+        )
+
+    return sizes, quotas, lay
 
 
 def mix_sources(docs: DataFrame, **options) -> DataFrame:
@@ -167,32 +169,43 @@ def mix_sources(docs: DataFrame, **options) -> DataFrame:
     is a source of its own.  Repeated rows each count.  An empty table gives an
     empty result.  Equal input and seed give equal results.
     """
-    return _mixed(docs, False, **options).select("doc_id", "source", "size", "source_size", "target", "taken")
+    sizes, quotas, lay = _planned(docs, **options)
+    return lay(sizes, quotas).select("doc_id", "source", "size", "source_size", "target", "taken")
 
 
-def materialize_mix(docs: DataFrame, **options) -> DataFrame:
-    """The mixed corpus itself, with the columns of ``docs``.
+def materialize_mix(docs: DataFrame, max_repeat: float = 2.0, **options) -> DataFrame:
+    """The mixed corpus itself, with the columns of ``docs``; options are those of ``mix_sources``.
 
-    A document appears once for each full time it is taken, and once more, cut
-    after its last taken word, if it is also taken in part.  ``n_chars``, where
-    present, is that of the text as it stands.  Documents of which nothing is
-    taken do not appear.  Rows with null or repeated ids each count for themselves.
+    A document appears whole, once for each full time it is taken.  Of those
+    taken in part, at most one a shard, a source gets as many once more as bring
+    it nearest to its target without passing ``max_repeat`` times its size.
+    Documents of which nothing is taken do not appear.  Rows with null or
+    repeated ids each count for themselves.
     """
-    mix = _mixed(docs, True, **options).where("taken > 0").select(
-        "_row.*", (F.col("taken") % F.col("size")).alias("_part"), (F.col("taken") / F.col("size")).cast("int").alias("_full")
+    sizes, quotas, lay = _planned(docs, max_repeat=max_repeat, **options)
+    quotas = stored(quotas, "mix-quotas")
+    part = F.col("taken") % F.col("size")
+    shards = lay(sizes, quotas).where("taken > 0").groupBy("source", "_shard").agg(
+        F.sum(F.col("taken") - part).alias("_whole"),
+        F.max(F.when(part > 0, F.col("size"))).alias("_open"),
+        F.max(F.when(part > 0, part / F.col("size"))).alias("_share"),
+        F.first("target").alias("_target"),
+        (F.first("source_size") * F.lit(float(max_repeat))).alias("_most"),
     )
-    # One array element a copy: null for the whole text, else its number of words.
-    copies = F.concat(
-        F.array_repeat(F.lit(None).cast("long"), F.col("_full")),
-        F.when(F.col("_part") > 0, F.array(F.col("_part"))).otherwise(F.array().cast("array<bigint>")),
+    of_source = Window.partitionBy("source")
+    most_taken_first = of_source.orderBy(F.col("_share").desc_nulls_last(), "_shard").rowsBetween(Window.unboundedPreceding, 0)
+    total = F.sum("_whole").over(of_source) + F.sum("_open").over(most_taken_first)
+    completed = (
+        shards.withColumn("_total", total)
+        .where((F.col("_total") - F.col("_open") / 2 <= F.col("_target")) & (F.col("_total") <= F.col("_most")))
+        .select(F.col("source").alias("_of"), F.col("_shard").alias("_in"), F.lit(1).alias("_more"))
+    )
+    chosen = quotas.join(completed, F.col("_source").eqNullSafe(F.col("_of")) & (F.col("_s") == F.col("_in")), "left")
+    chosen = stored(chosen.select("_source", "_s", "seats", F.coalesce("_more", F.lit(0)).alias("_more")), "mix-quotas")
+    copies = F.floor(F.col("taken") / F.col("size")) + F.when(part > 0, F.col("_more")).otherwise(0)
+    return (
+        lay(_sized(docs, F.struct(*docs.columns).alias("_row")), chosen)
+        .where("taken > 0")
+        .select("_row", F.explode(F.array_repeat(F.lit(0), copies.cast("int"))))
+        .select("_row.*")
     )
-    starts_of_words = r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])"
-    # Leading white space would be a piece of its own, so it is set apart first.
-    lead = F.regexp_extract("text", r"^[\x20\x09-\x0D]*", 0)
-    body = F.split(F.regexp_replace("text", r"^[\x20\x09-\x0D]+", ""), starts_of_words)
-    cut = F.concat(lead, F.array_join(F.slice(body, F.lit(1), F.col("_words").cast("int")), ""))
-    text = F.when(F.col("_words").isNull(), F.col("text")).otherwise(cut)
-    out = mix.withColumn("_words", F.explode(copies)).withColumn("text", text)
-    if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.length("text").cast("long"))
-    return out.select(*docs.columns)
