@@ -65,6 +65,14 @@ def test_near_duplicates_of_nothing_and_of_repeated_rows(spark):
     assert sorted((r.doc_id, r.component_id) for r in got) == [(1, 1), (1, 1), (2, 2), (2, 2)]
 
 
+def test_connected_members_of_a_large_group_are_not_paired(spark):
+    large = spark.range(1, 300_001).select(F.col("id").alias("doc_id"), F.lit(1).cast("long").alias("id"), F.lit(1).cast("long").alias("component"))
+    small = spark.createDataFrame([(-1, -1, -1), (-2, -1, -2), (-3, -3, -1)], large.schema)
+    pairs = spark.createDataFrame([(1, 1), (-1, -1), (-3, -1)], "g1 long, g2 long")
+    got = near_duplicates.unconnected(pairs, large.union(small)).collect()
+    assert sorted(map(tuple, got)) == [(-3, -2), (-2, -1)]
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(10, 60)] + [(70, 75), (75, 70)], "a long, b long")
     got = {r.id: r.component for r in components(links).collect()}
