@@ -73,8 +73,20 @@ def test_stored_csv_keeps_extra_cells(spark, scratch):
     land(spark, f"{scratch}/in", "submission_log", [(1, "a.csv", "x", _t(1), [*HEADER, "year"])], LOG_SCHEMA)
     land(spark, f"{scratch}/in", "submission_rows", [(1, 0, "film", "actor", "7", "1999")], ROWS_SCHEMA)
     submissions.film_submission_gate(spark, f"{scratch}/in", root=f"{scratch}/store")
-    stored = submissions.files.read_csv_files(spark, f"{scratch}/store/film-files", "file_name", submissions.STORED_FILM_SCHEMA)
-    assert [tuple(r) for r in stored.collect()] == [(0, "film", "actor", 7, "1999", "a.csv")]
+    stored = submissions.files.read_csv_tables(spark, f"{scratch}/store/film-files", "file_name").first()
+    assert dict(zip(stored["names"], stored["cells"])) == {"name": "film", "lead_actor": "actor", "rating": "7", "year": "1999"}
+    assert (stored["file_name"], stored["row_id"]) == ("a.csv", 0)
+
+
+def test_stored_csv_has_the_submitted_header(spark, scratch):
+    headers = [["", "name", "lead_actor", "rating", "Name"], ["rating", "lead_actor", "name"]]
+    land(spark, f"{scratch}/in", "submission_log", [(i, f"{i}.csv", "x", _t(1), h) for i, h in enumerate(headers)], LOG_SCHEMA)
+    land(spark, f"{scratch}/in", "submission_rows", [(i, 0, "film, new", "actor", "7", None) for i in (0, 1)], ROWS_SCHEMA)
+    submissions.film_submission_gate(spark, f"{scratch}/in", root=f"{scratch}/store")
+    lines = {r["file_name"]: r["value"] for r in spark.read.text(f"{scratch}/store/film-files").where("value like ',%'").collect()}
+    assert lines == {"0.csv": ",name,lead_actor,rating,Name", "1.csv": ",rating,lead_actor,name"}
+    cells = {r["file_name"]: r["cells"] for r in submissions.files.read_csv_tables(spark, f"{scratch}/store/film-files", "file_name").collect()}
+    assert cells == {"0.csv": ["film, new", "actor", "7", "film, new"], "1.csv": ["7", "actor", "film, new"]}
 
 
 def test_submit_table_accepts_replaces_and_rejects(spark, scratch):
@@ -94,6 +106,27 @@ def test_submit_table_accepts_replaces_and_rejects(spark, scratch):
     assert films.count() == 1
 
 
+def test_submitted_tables_and_gated_ones_share_a_store(spark, scratch):
+    root = f"{scratch}/store"
+    _land(spark, f"{scratch}/in")
+    submissions.film_submission_gate(spark, f"{scratch}/in", root=root)
+    table = spark.range(5, numPartitions=3).selectExpr("concat('film ', id) name", "'actor' lead_actor", "id rating", "'x' note")
+    submissions.submit_table(table, submissions.FILM_CONTRACT, root, "mine.csv")
+    films = submissions.files.read_films(spark, f"{root}/films")
+    assert sorted(r["row_id"] for r in films.where("submission = 'mine.csv'").collect()) == [0, 1, 2, 3, 4]
+    before = spark.read.parquet(f"{root}/decisions.parquet").count()
+    submissions.film_partition_load(spark, f"{scratch}/in", key="b.csv", root=root)
+    assert spark.read.parquet(f"{root}/decisions.parquet").count() == before
+    assert films.where("submission = 'a.csv'").count() == 3
+
+
+def test_inferred_types_of_every_header_name(spark, scratch):
+    land(spark, scratch, "submission_log", [(1, "a", "x", _t(1), ["", "Name", "lead_actorr", "rating", "year", "year"]), (2, "b", "x", _t(1), ["name"])], LOG_SCHEMA)
+    land(spark, scratch, "submission_rows", [(1, 0, "1917", None, "7.5", "1999"), (1, 1, "", None, "8", " 7")], ROWS_SCHEMA)
+    got = {tuple(r) for r in submissions.infer_submission_types(spark, scratch).collect()}
+    assert got == {(1, "Name", "bigint"), (1, "lead_actorr", "string"), (1, "rating", "double"), (1, "year", "string"), (2, "name", "string")}
+
+
 def test_first_wins_refuses_later_submissions(spark, scratch):
     _land(spark, f"{scratch}/in")
     out = submissions.film_submission_gate_first_wins(spark, f"{scratch}/in", root=f"{scratch}/store")

@@ -58,13 +58,24 @@ def test_csv_round_trip_keeps_text(spark, scratch):
     got = sorted(tuple(r) for r in back.select("k", "row_id", "name", "lead", "r").collect())
     want = sorted((k, i, n or None, l or None, r or None) for k, i, n, l, r in rows)
     assert got == want
-    first = [f for f in os.listdir(f"{scratch}/csv/k=007") if f.endswith(".csv")][0]
+    first = [f for f in os.listdir(f"{scratch}/csv/k=007") if f.startswith("part-")][0]
     with open(f"{scratch}/csv/k=007/{first}", encoding="utf-8") as fh:
         assert fh.readline().rstrip("\n") in (",name,lead,r", '"",name,lead,r')
     one = files.read_csv_files(spark, f"{scratch}/csv", "k", schema, ["007"])
     assert {r["k"] for r in one.collect()} == {"007"}
 
 
+def test_large_csv_tables_start_every_file_with_the_header(spark, scratch, monkeypatch):
+    monkeypatch.setattr(files, "ROWS_PER_WRITE_TASK", 10)
+    df = spark.range(95).selectExpr("'k' k", "id i", "concat('v', id) v")
+    files.write_csv_files(df, scratch + "/csv", "k", "i", ["v"])
+    parts = [f for f in os.listdir(f"{scratch}/csv/k=k") if f.startswith("part-")]
+    schema = T.StructType([T.StructField("row_id", T.LongType()), T.StructField("v", T.StringType())])
+    back = files.read_csv_files(spark, scratch + "/csv", "k", schema)
+    assert len(parts) > 1 and sorted(r["row_id"] for r in back.collect()) == list(range(95))
+    assert files.read_csv_tables(spark, scratch + "/csv", "k").count() == 95
+
+
 def test_replace_partitions_touches_only_named_keys(spark, scratch):
     root = f"{scratch}/films"
     schema = "row_id bigint, name string, lead_actor string, rating bigint, submission string"
@@ -72,7 +83,7 @@ def test_replace_partitions_touches_only_named_keys(spark, scratch):
     files.replace_partitions(spark.createDataFrame([(0, "c", "z", 3, "k1"), (1, "d", "z", 4, "k1")], schema), root, "submission")
     got = sorted(tuple(r) for r in files.read_films(spark, root).collect())
     assert got == [("k1", 0, "c", "z", 3), ("k1", 1, "d", "z", 4), ("k2", 0, "b", "y", 2)]
-    files.replace_partitions(spark.createDataFrame([], schema), root, "submission", empty_keys=["k2"])
+    files.replace_partitions(spark.createDataFrame([], schema), root, "submission", spark.createDataFrame([("k2",)], "submission string"))
     assert files.read_films(spark, root, ["k2"]).count() == 0
     assert files.read_films(spark, root, ["k1"]).count() == 2
     assert files.read_films(spark, root, ["never"]).count() == 0

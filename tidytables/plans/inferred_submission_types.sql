@@ -1,24 +1,13 @@
 -- Per submission and column in its header: the type a reader would infer from its cells.
-WITH cells AS (SELECT DISTINCT * FROM submission_rows),
-types AS (SELECT submission_id, CASE WHEN count(*) FILTER (WHERE name IS NOT NULL AND name <> '') = 0 THEN 'string'
-            WHEN count(*) FILTER (WHERE name <> '' AND NOT (regexp_matches(name, '^[+-]?[0-9]+$') AND TRY_CAST(name AS BIGINT) IS NOT NULL)) = 0 THEN 'bigint'
-            WHEN count(*) FILTER (WHERE name <> '' AND NOT regexp_matches(name, '^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$')) = 0 THEN 'double'
-            ELSE 'string' END AS name, CASE WHEN count(*) FILTER (WHERE lead_actor IS NOT NULL AND lead_actor <> '') = 0 THEN 'string'
-            WHEN count(*) FILTER (WHERE lead_actor <> '' AND NOT (regexp_matches(lead_actor, '^[+-]?[0-9]+$') AND TRY_CAST(lead_actor AS BIGINT) IS NOT NULL)) = 0 THEN 'bigint'
-            WHEN count(*) FILTER (WHERE lead_actor <> '' AND NOT regexp_matches(lead_actor, '^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$')) = 0 THEN 'double'
-            ELSE 'string' END AS lead_actor, CASE WHEN count(*) FILTER (WHERE rating IS NOT NULL AND rating <> '') = 0 THEN 'string'
-            WHEN count(*) FILTER (WHERE rating <> '' AND NOT (regexp_matches(rating, '^[+-]?[0-9]+$') AND TRY_CAST(rating AS BIGINT) IS NOT NULL)) = 0 THEN 'bigint'
-            WHEN count(*) FILTER (WHERE rating <> '' AND NOT regexp_matches(rating, '^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$')) = 0 THEN 'double'
-            ELSE 'string' END AS rating, CASE WHEN count(*) FILTER (WHERE extra IS NOT NULL AND extra <> '') = 0 THEN 'string'
-            WHEN count(*) FILTER (WHERE extra <> '' AND NOT (regexp_matches(extra, '^[+-]?[0-9]+$') AND TRY_CAST(extra AS BIGINT) IS NOT NULL)) = 0 THEN 'bigint'
-            WHEN count(*) FILTER (WHERE extra <> '' AND NOT regexp_matches(extra, '^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$')) = 0 THEN 'double'
-            ELSE 'string' END AS extra FROM cells GROUP BY submission_id),
-heads AS (
-  SELECT submission_id, header,
-         list_filter(list_transform(header, lambda x, i: CASE WHEN i > coalesce(list_max(list_transform(header, lambda y, j: CASE WHEN y IN ('name', 'lead_actor', 'rating') THEN j END)), 0)
-                                                        AND x NOT IN ('', 'name', 'lead_actor', 'rating') THEN x END), lambda x: x IS NOT NULL)[1] AS extra_name
-  FROM submission_log)
-SELECT h.submission_id, 'name' AS column_name, coalesce(t.name, 'string') AS inferred_type FROM heads h LEFT JOIN types t USING (submission_id) WHERE list_contains(h.header, 'name')
-UNION ALL SELECT h.submission_id, 'lead_actor', coalesce(t.lead_actor, 'string') FROM heads h LEFT JOIN types t USING (submission_id) WHERE list_contains(h.header, 'lead_actor')
-UNION ALL SELECT h.submission_id, 'rating', coalesce(t.rating, 'string') FROM heads h LEFT JOIN types t USING (submission_id) WHERE list_contains(h.header, 'rating')
-UNION ALL SELECT h.submission_id, h.extra_name, coalesce(t.extra, 'string') FROM heads h LEFT JOIN types t USING (submission_id) WHERE h.extra_name IS NOT NULL
+WITH names AS (SELECT submission_id, unnest(list_distinct(list_filter(header, lambda n: n <> ''))) AS column_name FROM submission_log),
+rows AS (SELECT DISTINCT * FROM submission_rows),
+cells AS (
+  SELECT n.submission_id, n.column_name,
+         nullif(CASE lower(n.column_name) WHEN 'name' THEN r.name WHEN 'lead_actor' THEN r.lead_actor WHEN 'rating' THEN r.rating ELSE r.extra END, '') AS cell
+  FROM names n LEFT JOIN rows r USING (submission_id))
+SELECT submission_id, column_name,
+       CASE WHEN count(cell) = 0 THEN 'string'
+            WHEN count(cell) = count(*) FILTER (WHERE regexp_matches(cell, '^[+-]?[0-9]+$') AND TRY_CAST(cell AS BIGINT) IS NOT NULL) THEN 'bigint'
+            WHEN count(cell) = count(*) FILTER (WHERE regexp_matches(cell, '^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$')) THEN 'double'
+            ELSE 'string' END AS inferred_type
+FROM cells GROUP BY submission_id, column_name

@@ -17,7 +17,7 @@ first one with ``if_exists="error"``.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,27 +26,26 @@ from tidytables.operators.contracts import (
     FILM_CONTRACT,
     WHOLE_TEXT_PATTERN,
     Contract,
+    ContractViolation,
     failures_count,
     report_rows,
     submission_checks,
     validate,
 )
 from tidytables.operators.joins import lookup_join
-from tidytables.session import job_root, landed
+from tidytables.session import job_root, landed, stored
 from tidytables.sources import files
 from tidytables.sources.storage import read_table, table_exists, write_table
 
+__all__ = [
+    "ContractViolation", "FILM_CONTRACT", "apply_submissions", "cells_of", "check_columns", "check_not_null",
+    "check_range", "check_types", "film_partition_load", "film_submission_decisions", "film_submission_gate",
+    "film_submission_gate_first_wins", "infer_submission_types", "latest_submission_per_file",
+    "load_film_files_inferred", "read_film_partition", "submission_csv_roundtrip", "submission_file_names",
+    "submit_film_table", "submit_table", "validate_submissions", "validation_report",
+]
+
 CELL_COLUMNS = ["name", "lead_actor", "rating", "extra"]
-# Columns of a stored film file, index first; the rating loads as a whole number.
-STORED_FILM_SCHEMA = T.StructType(
-    [
-        T.StructField("row_id", T.LongType()),
-        T.StructField("name", T.StringType()),
-        T.StructField("lead_actor", T.StringType()),
-        T.StructField("rating", T.LongType()),
-        T.StructField("extra", T.StringType()),
-    ]
-)
 # A decimal number as submitted text, padding not allowed: optional sign,
 # digits with an optional fraction, optional exponent.
 DECIMAL_TEXT_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
@@ -61,6 +60,21 @@ def cells_of(cells: DataFrame, log: DataFrame) -> DataFrame:
     return cells.join(log.select("submission_id"), "submission_id", "left_semi")
 
 
+def column_names(header: str = "header") -> Column:
+    """The names of a submitted table's columns: those of its header, the unnamed row index left out."""
+    return F.array_distinct(F.filter(header, lambda n: n != ""))
+
+
+def table_cells(names: str) -> Column:
+    """The landed cells of a row in the order of ``names``.
+
+    A name that equals ``name``, ``lead_actor`` or ``rating``, ignoring case, has the
+    cells of that column, any other name those of ``extra``.
+    """
+    known = lambda n: F.when(F.lower(n) == "name", F.col("name")).when(F.lower(n) == "lead_actor", F.col("lead_actor")).when(F.lower(n) == "rating", F.col("rating"))
+    return F.transform(names, lambda n: F.when(F.lower(n).isin("name", "lead_actor", "rating"), known(n)).otherwise(F.col("extra")))
+
+
 def submissions(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
     """The submission log and the submitted cells, as landed."""
     return landed(spark, source_dir, "submission_log"), landed(spark, source_dir, "submission_rows")
@@ -161,8 +175,8 @@ def apply_submissions(
     submissions gives the same decisions and tables, so a restarted run is safe.
 
     The film partitions are filled from the validated cells (the same rows
-    the CSV holds, typed by the contract) or, with ``load_from="csv"``, by
-    reading the stored CSV files of the loaded names back.
+    the CSV holds, typed by the contract) or, with ``load_from="csv"`` for a few
+    names, by reading their stored CSV files back.
     """
     if if_exists not in ("replace", "error"):
         raise ValueError("if_exists must be 'replace' or 'error'")
@@ -205,42 +219,38 @@ def apply_submissions(
     )
     write_table(out, root, key)
     checks.unpersist()
-    stored = read_table(spark, root, key)
-    loaded = stored.where(F.col("decision") == "loaded").select(
-        "submission_id", "file_name", "submitted_at", "n_rows"
-    )
+    decisions = read_table(spark, root, key)
+    loaded = decisions.where(F.col("decision") == "loaded").select("submission_id", "file_name", "submitted_at")
     if loaded.isEmpty():
         # Nothing accepted to load: the CSV store, the film table and the
         # gate state stay exactly as they are.
-        return stored
+        return decisions
+    tables = loaded.join(log.select("submission_id", column_names().alias("names")), "submission_id")
     winner_cells = lookup_join(
         cells.dropDuplicates(["submission_id", "row_index"]),
-        loaded.select(F.col("submission_id").alias("_sid"), "file_name"),
+        tables.select(F.col("submission_id").alias("_sid"), "file_name", "names"),
         "submission_id",
         "_sid",
         "inner",
     ).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        empty = [r["file_name"] for r in loaded.where(F.col("n_rows") == 0).select("file_name").collect()]
-        files.write_csv_files(
-            winner_cells, f"{root}/film-files", "file_name", "row_index", CELL_COLUMNS, empty
+        files.write_csv_tables(
+            winner_cells.select("file_name", "row_index", table_cells("names").alias("cells")),
+            tables.select("file_name", "names"),
+            f"{root}/film-files",
         )
         if load_from == "csv":
-            names = [r["file_name"] for r in loaded.select("file_name").collect()]
-            rows = files.read_csv_files(spark, f"{root}/film-files", "file_name", STORED_FILM_SCHEMA, names)
+            keys = [r["file_name"] for r in loaded.select("file_name").collect()]
+            read = files.read_csv_tables(spark, f"{root}/film-files", "file_name", keys)
+            rows = read.select("row_id", *[F.try_element_at(F.map_from_arrays("names", "cells"), F.lit(c)).alias(c) for c in FILM_CONTRACT.names], "file_name")
         else:
-            rows = winner_cells.select(
-                F.col("row_index").alias("row_id"),
-                F.nullif(F.col("name"), F.lit("")).alias("name"),
-                F.nullif(F.col("lead_actor"), F.lit("")).alias("lead_actor"),
-                F.nullif(F.col("rating"), F.lit("")).cast("bigint").alias("rating"),
-                "file_name",
-            )
+            rows = winner_cells.withColumnRenamed("row_index", "row_id")
+        text = lambda c: F.nullif(F.col(c), F.lit("")).alias(c)
         files.replace_partitions(
-            rows.select("row_id", "name", "lead_actor", "rating", F.col("file_name").alias("submission")),
+            rows.select("row_id", text("name"), text("lead_actor"), text("rating").cast("bigint").alias("rating"), F.col("file_name").alias("submission")),
             f"{root}/films",
             "submission",
-            empty,
+            loaded.select(F.col("file_name").alias("submission")),
         )
     finally:
         winner_cells.unpersist()
@@ -251,7 +261,7 @@ def apply_submissions(
             "file_name", "b.submission_id", "b.submitted_at"
         )
     write_table(new_state, root, "gate_state")
-    return stored
+    return decisions
 
 
 def film_submission_gate(
@@ -270,20 +280,33 @@ def submit_table(df: DataFrame, contract: Contract, root: str, name: str) -> Dat
     An unsafe name raises ``ValueError`` and a table that breaks the contract
     ``ContractViolation`` with every failure; both leave storage as it was.
     An accepted table is stored as CSV with all its columns and loaded as that
-    name's partition of ``films``, in place of an earlier one.  Empty text
-    becomes null.  Columns hold text or numbers; none is named ``submission``.
+    name's partition of ``films``, in place of an earlier one, in the same layout as
+    the gate's tables: the rows are numbered from 0.  Empty text becomes null.
+    Columns hold text or numbers; none is named ``submission`` or ``row_id``.
     """
     files.check_key(name)
+    spark = df.sparkSession
     table = df.select(*[F.nullif(F.col(f.name), F.lit("")).alias(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in df.schema.fields])
-    table = table.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        validate(table, contract)
-        files.replace_table(table, f"{root}/film-files", "file_name", name, "csv")
-        files.replace_table(table, f"{root}/films", "submission", name, "parquet")
-    finally:
-        table.unpersist()
-    schema = T.StructType([*df.schema.fields, T.StructField("submission", T.StringType())])
-    return files.read_partitioned(df.sparkSession, f"{root}/films", schema, "submission", [name]).select("submission", *df.columns)
+    table = numbered(table, contract)
+    key = spark.createDataFrame([(name,)], "submission string")
+    keyed = table.withColumn("submission", F.lit(name))
+    files.write_csv_files(keyed.withColumnRenamed("submission", "file_name"), f"{root}/film-files", "file_name", "row_id", df.columns, key.toDF("file_name"))
+    files.replace_partitions(keyed, f"{root}/films", "submission", key)
+    return files.read_partitioned(spark, f"{root}/films", keyed.schema, "submission", [name]).select("submission", *df.columns)
+
+
+def numbered(table: DataFrame, contract: Contract) -> DataFrame:
+    """The rows of a table that meets ``contract``, stored, with ``row_id`` from 0 in their stored order.
+
+    A row's number is its place in its stored file plus the rows of the files before;
+    one count for each file is all that is put in order.
+    """
+    validate(table, contract)
+    placed = stored(table, "submitted-table").select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_at"))
+    sizes = placed.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
+    before = F.coalesce(F.sum("_n").over(Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    starts = sizes.select("_file", before.alias("_before"))
+    return placed.join(starts, "_file").select((F.col("_before") + F.col("_at")).alias("row_id"), *table.columns)
 
 
 def submit_film_table(spark: SparkSession, source_dir: str, name: str = "films.csv", root: str | None = None) -> DataFrame:
@@ -346,7 +369,7 @@ def film_partition_load(
     if best is None:
         raise ValueError(f"file name {key!r} has no accepted submission")
     one = mine.where(F.col("submission_id") == F.lit(best["submission_id"]))
-    apply_submissions(spark, one, cells_of(cells, one), root, load_from="csv")
+    apply_submissions(spark, one, cells_of(cells, one), root, tag=f"load-{key}", load_from="csv")
     return files.read_films(spark, f"{root}/films", [key])
 
 
@@ -365,8 +388,8 @@ def read_film_partition(
         log, cells = submissions(spark, source_dir)
         apply_submissions(spark, log, cells, root)
     if key is None:
-        stored = read_table(spark, root, "decisions").where(F.col("decision") == "loaded")
-        best = stored.agg(F.max(F.struct("submitted_at", "submission_id", "file_name")).alias("b")).first()["b"]
+        loaded = read_table(spark, root, "decisions").where(F.col("decision") == "loaded")
+        best = loaded.agg(F.max(F.struct("submitted_at", "submission_id", "file_name")).alias("b")).first()["b"]
         if best is None:
             raise ValueError("the gate loaded no submission")
         key = best["file_name"]
@@ -404,10 +427,7 @@ def submission_csv_roundtrip(
         "file_name", F.col("b.submission_id").alias("_sid")
     )
     rows = lookup_join(cells.dropDuplicates(["submission_id", "row_index"]), latest, "submission_id", "_sid", "inner")
-    with_rows = rows.select("file_name").distinct()
-    empty_names = latest.join(with_rows, "file_name", "left_anti").select("file_name")
-    empty = [r["file_name"] for r in empty_names.collect()]
-    files.write_csv_files(rows, f"{root}/submission-files", "file_name", "row_index", CELL_COLUMNS, empty)
+    files.write_csv_files(rows, f"{root}/submission-files", "file_name", "row_index", CELL_COLUMNS, latest)
     schema = T.StructType(
         [T.StructField("row_id", T.LongType())] + [T.StructField(c, T.StringType()) for c in CELL_COLUMNS]
     )
@@ -431,46 +451,15 @@ def _inferred_type(c: Column) -> Column:
 
 
 def infer_submission_types(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per submission and column present in its header: the inferred type of its cells.
+    """Per submission and name in its header: the type that a reader of the stored file would infer.
 
-    ``name``, ``lead_actor`` and ``rating`` are reported under those names when
-    the header has them; the ``extra`` cells under the header name that
-    follows the declared columns.  Copies of a row are combined first; the
-    per-column types are then one partial aggregate per submission.
+    Names are reported as written; ``table_cells`` says which cells each has.
+    Copies of a row are combined first; the types are then one partial aggregate per
+    submission.
     """
     log, cells = submissions(spark, source_dir)
     dedup = cells.dropDuplicates(["submission_id", "row_index"])
     types = dedup.groupBy("submission_id").agg(*[_inferred_type(F.col(c)).alias(c) for c in CELL_COLUMNS])
-    declared = F.array(*[F.lit(c) for c in ("", "name", "lead_actor", "rating")])
-    last_declared = F.coalesce(
-        F.array_max(
-            F.transform(
-                F.col("header"),
-                lambda x, i: F.when(
-                    F.array_contains(F.array(*[F.lit(c) for c in ("name", "lead_actor", "rating")]), x), i
-                ),
-            )
-        ),
-        F.lit(-1),
-    )
-    extra_name = F.try_element_at(
-        F.filter(
-            F.transform(F.col("header"), lambda x, i: F.when((i > last_declared) & ~F.array_contains(declared, x), x)),
-            lambda x: x.isNotNull(),
-        ),
-        F.lit(1),
-    )
-    heads = log.select("submission_id", "header", extra_name.alias("extra_name"))
-    joined = heads.join(types, "submission_id", "left")
-
-    def entry(name: Column, present: Column, t: str) -> Column:
-        return F.when(
-            present,
-            F.struct(name.alias("column_name"), F.coalesce(F.col(t), F.lit("string")).alias("inferred_type")),
-        )
-
-    entries = [entry(F.lit(c), F.array_contains(F.col("header"), F.lit(c)), c) for c in ("name", "lead_actor", "rating")]
-    entries.append(entry(F.col("extra_name"), F.col("extra_name").isNotNull(), "extra"))
-    return joined.select(
-        "submission_id", F.inline(F.filter(F.array(*entries), lambda e: e.isNotNull()))
-    )
+    named = log.select("submission_id", column_names().alias("names")).join(types, "submission_id", "left")
+    columns = F.arrays_zip(F.col("names").alias("column_name"), table_cells("names").alias("inferred_type"))
+    return named.select("submission_id", F.inline(columns).alias("column_name", "inferred_type")).fillna("string", ["inferred_type"])

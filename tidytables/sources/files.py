@@ -2,14 +2,19 @@
 
 CSV is written in the RFC 4180 style (doubled quotes, quoted line breaks,
 padding kept) with the row index as an unnamed first column, one folder per
-file name.  It is read back with an explicit schema, ``multiLine`` and
+file name.  Every table keeps its own column names, so files in one store may
+differ in their headers; all are written by one job, tables without rows
+included.  A table with fixed columns is read back with an explicit schema and
 ``FAILFAST``, so titles such as ``NA`` or ``1917`` stay text and a bad number
-fails the load instead of turning into null.
+fails the load instead of turning into null; tables of any columns come back as
+lists of names and cells.
 
 The film table is Parquet partitioned by a string column ``submission``;
 loading a name replaces that partition only (Spark's dynamic partition
 overwrite), and readers declare the column as a string so ``007`` stays
-``007`` and a filter on it prunes to one folder.
+``007`` and a filter on it prunes to one folder.  A partition without rows holds
+one row whose ``row_id`` is null, which readers leave out: a partition can then be
+emptied in the same job that fills others.
 """
 
 from __future__ import annotations
@@ -17,40 +22,34 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidytables.functions.text import SAFE_KEY_PATTERN
+from tidytables.operators.joins import lookup_join
 from tidytables.sources.storage import path_exists
 
 # Rows of one key written by one task at most; a larger key is split over
 # several tasks (and part files) in its folder.
 ROWS_PER_WRITE_TASK = 200_000
 
-CSV_WRITE_OPTIONS = {
-    "header": "true",
-    "escape": '"',
-    "quote": '"',
-    "emptyValue": "",
-    "nullValue": "",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "encoding": "UTF-8",
-}
 CSV_READ_OPTIONS = {
     "header": "true",
     "escape": '"',
     "quote": '"',
     "multiLine": "true",
+    "lineSep": "\n",
     "mode": "FAILFAST",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
 }
 
-# The index column is written under an empty header name, as pandas does.
-INDEX_HEADER = ""
+# Header names made of these characters are written without quotes.
+PLAIN_NAME_PATTERN = r"^[A-Za-z0-9_ .-]+\z"
+# A header line: no name for the index, then names that are not empty.
+HEADER_PATTERN = r'^(?:,(?:[A-Za-z0-9_ .-]++|"(?:[^"]|"")++"))++\z'
 
 FILM_TABLE_SCHEMA = T.StructType(
     [
@@ -80,7 +79,7 @@ def _clustered(df: DataFrame, key_col: str, order_col: str) -> DataFrame:
     is still spread over many tasks.  The number of tasks is left to adaptive
     execution, so that it follows the size of the data.
     """
-    chunk = F.floor(F.col(order_col) / F.lit(ROWS_PER_WRITE_TASK))
+    chunk = F.coalesce(F.floor(F.col(order_col) / F.lit(ROWS_PER_WRITE_TASK)), F.lit(0))
     return df.repartition(F.col(key_col), chunk).sortWithinPartitions(key_col, order_col)
 
 
@@ -95,37 +94,62 @@ def _partitioned_writer(df: DataFrame, root: str):
     return df.write.mode("errorifexists")
 
 
+def _field(c: Column) -> Column:
+    """One CSV field; null and empty text are empty, all other text is quoted."""
+    quoted = F.concat(F.lit('"'), F.replace(c, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(c.isNull() | (c == ""), F.lit("")).otherwise(quoted)
+
+
+def _name(c: Column) -> Column:
+    """A header name, quoted only where it has to be."""
+    return F.when(c.rlike(PLAIN_NAME_PATTERN), c).otherwise(_field(c))
+
+
+def write_csv_tables(rows: DataFrame, headers: DataFrame, root: str) -> None:
+    """Store tables of any columns as headed CSV under ``<root>/<key column>=<key>``.
+
+    ``headers`` has one row per table: its key and the array of its column names.
+    ``rows`` has the same key column, a row index and the array of the row's cells as
+    text, in header order.  Only the folders of keys in ``headers`` are replaced.
+
+    Rows go to tasks by key, and those of one key beyond ``ROWS_PER_WRITE_TASK``
+    to several tasks; each task starts its file of a key with the header.
+    """
+    key, index, cells = rows.columns
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    to_task = lambda chunk: F.pmod(F.xxhash64(key) + chunk, F.lit(tasks)).cast("int").alias("_task")
+    lines = rows.select(
+        key,
+        to_task(F.floor(F.col(index) / ROWS_PER_WRITE_TASK)),
+        F.col(index).alias("_at"),
+        F.concat(F.col(index).cast("string"), F.lit(","), F.array_join(F.transform(cells, _field), ",")).alias("line"),
+    )
+    names = headers.toDF(key, "_names")
+    first = names.select(key, to_task(F.lit(0)))
+    files_of = lines.select(key, "_task").union(first).distinct().join(names, key)
+    heads = files_of.select(key, "_task", F.lit(None).cast("long").alias("_at"), F.concat(F.lit(","), F.array_join(F.transform("_names", _name), ",")).alias("line"))
+    out = lines.unionByName(heads).repartitionById(tasks, F.col("_task")).sortWithinPartitions(key, F.col("_at").asc_nulls_first()).select(key, "line")
+    _partitioned_writer(out, root).partitionBy(key).text(root)
+
+
 def write_csv_files(
     df: DataFrame,
     root: str,
     key_col: str,
     index_col: str,
     columns: Iterable[str],
-    keys_without_rows: Iterable[str] = (),
+    keys: DataFrame | None = None,
 ) -> None:
-    """Store each key's rows as a headed CSV under ``<root>/<key_col>=<key>``.
+    """Store each key's rows as a headed CSV with the same ``columns`` for every key.
 
-    Only the folders of keys present in ``df`` (or listed in
-    ``keys_without_rows``, which get a header-only file) are replaced; other
-    keys' files stay.  Empty strings are written as empty fields, so they
+    Only the folders of keys in ``df``, or in ``keys`` (whose tables may have no
+    rows), are replaced.  Empty strings are written as empty fields, so they
     read back as null, like nulls.
     """
     cols = list(columns)
-    out = _clustered(df, key_col, index_col).select(
-        F.col(key_col),
-        F.col(index_col).alias(INDEX_HEADER),
-        *[F.when(F.col(c) != F.lit(""), F.col(c)).alias(c) for c in cols],
-    )
-    spark = df.sparkSession
-    _partitioned_writer(out, root).options(**CSV_WRITE_OPTIONS).partitionBy(key_col).csv(root)
-    schema = T.StructType(
-        [T.StructField(INDEX_HEADER, T.LongType())]
-        + [T.StructField(c, T.StringType()) for c in cols]
-    )
-    for key in keys_without_rows:
-        spark.createDataFrame([], schema).coalesce(1).write.mode("overwrite").options(
-            **CSV_WRITE_OPTIONS
-        ).csv(f"{root}/{key_col}={check_key(key)}")
+    rows = df.select(key_col, index_col, F.array(*[F.col(c).cast("string") for c in cols]))
+    keys = (df if keys is None else keys).select(key_col).distinct()
+    write_csv_tables(rows, keys.withColumn("_names", F.array(*map(F.lit, cols))), root)
 
 
 def _key_paths(spark: SparkSession, root: str, key_col: str, keys: Iterable[str]) -> list[str]:
@@ -153,36 +177,42 @@ def read_csv_files(
     return reader.csv(paths)
 
 
-def replace_partitions(
-    df: DataFrame, table_root: str, part_col: str, empty_keys: Iterable[str] = ()
-) -> None:
-    """Replace the partitions of ``table_root`` present in ``df``; empty the ``empty_keys``.
+def read_csv_tables(spark: SparkSession, root: str, key_col: str, keys: Iterable[str] | None = None) -> DataFrame:
+    """Stored CSV tables of any columns: key, ``row_id``, ``names`` and ``cells`` (both arrays) per row.
 
-    Partitions absent from ``df`` are not touched.  Spark stages the new
-    partition folders and swaps them in at commit, so a failed task leaves
-    the table as it was.
+    Cells are text, null where a field is empty.  The column names come from each
+    file's own header, the one line without a row index.
+    """
+    paths = [root] if keys is None else _key_paths(spark, root, key_col, keys)
+    key = T.StructField(key_col, T.StringType())
+    if not paths or not path_exists(spark, root):
+        return spark.createDataFrame([], f"{key_col} string, row_id long, names array<string>, cells array<string>")
+    reader = spark.read.option("basePath", root)
+    # Other lines that look like a header can only make the width too large.
+    lines = reader.schema(T.StructType([T.StructField("value", T.StringType()), key])).text(paths).where(F.col("value").rlike(HEADER_PATTERN))
+    width = lines.agg(F.max(F.length("value") - F.length(F.replace("value", F.lit(","))))).first()[0] or 0
+    columns = [f"_{i}" for i in range(width + 1)]
+    fields = T.StructType([T.StructField(c, T.StringType()) for c in columns] + [key])
+    options = CSV_READ_OPTIONS | {"header": "false", "mode": "PERMISSIVE", "maxColumns": width + 1}
+    table = reader.schema(fields).options(**options).csv(paths).select(key_col, "_0", F.array(*columns[1:]).alias("_all"))
+    named = F.filter("_all", lambda c: c.isNotNull()).alias("names")
+    headers = table.where("_0 is null").select(F.col(key_col).alias("_key"), named).distinct()
+    rows = lookup_join(table.where("_0 is not null"), headers, key_col, "_key", "inner")
+    return rows.select(key_col, F.col("_0").cast("long").alias("row_id"), "names", F.slice("_all", 1, F.size("names")).alias("cells"))
+
+
+def replace_partitions(df: DataFrame, table_root: str, part_col: str, keys: DataFrame | None = None) -> None:
+    """Replace the partitions of ``table_root`` present in ``df``, or in ``keys``.
+
+    The first column of ``df`` is the row's number.  A key of ``keys`` without rows
+    is emptied.  Other partitions are not touched.  Spark stages the new partition
+    folders and swaps them in at commit, so a failed task leaves the table as it was.
     """
     order_col = next(f.name for f in df.schema.fields if f.name != part_col)
-    spark = df.sparkSession
+    if keys is not None:
+        without = keys.select(part_col).join(df.select(part_col).distinct(), part_col, "left_anti")
+        df = df.unionByName(without, allowMissingColumns=True)
     _partitioned_writer(_clustered(df, part_col, order_col), table_root).partitionBy(part_col).parquet(table_root)
-    schema = T.StructType([f for f in df.schema.fields if f.name != part_col])
-    for key in empty_keys:
-        spark.createDataFrame([], schema).coalesce(1).write.mode("overwrite").parquet(
-            f"{table_root}/{part_col}={check_key(key)}"
-        )
-
-
-def replace_table(df: DataFrame, root: str, key_col: str, key: str, kind: str) -> None:
-    """Store one whole table of any columns as ``<root>/<key_col>=<key>``, as ``csv`` or ``parquet``.
-
-    Only that folder is replaced.  CSV files get a header with all columns.
-    """
-    options = CSV_WRITE_OPTIONS if kind == "csv" else {}
-    if df.isEmpty():  # no row names the folder, so it is written by itself
-        df.limit(0).coalesce(1).write.mode("overwrite").options(**options).format(kind).save(f"{root}/{key_col}={check_key(key)}")
-        return
-    keyed = df.withColumn(key_col, F.lit(check_key(key)))
-    _partitioned_writer(keyed, root).options(**options).partitionBy(key_col).format(kind).save(root)
 
 
 def read_partitioned(
@@ -198,7 +228,8 @@ def read_partitioned(
     paths = [table_root] if keys is None else _key_paths(spark, table_root, part_col, keys)
     if not paths:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("basePath", table_root).parquet(*paths)
+    table = spark.read.schema(schema).option("basePath", table_root).parquet(*paths)
+    return table.where("row_id is not null")
 
 
 def read_films(spark: SparkSession, table_root: str, keys: Iterable[str] | None = None) -> DataFrame:
