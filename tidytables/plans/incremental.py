@@ -1,40 +1,38 @@
 """Current tables kept up to date as person batches land.
 
-Batches (``batch_id``) are applied in ascending order to stored tables that
-start empty.  Keeping the latest ``edited`` version per URL is associative,
-commutative and idempotent, so applying several consecutive batches in one
-step gives the same table as applying them one by one, and applying a batch
-twice changes nothing.  Each step stores the new tables through a staging
-folder and then records its batches in ``applied_batches``; a restart skips
-recorded batches, and a step interrupted before it was recorded is simply
-applied again.
+Batches (``batch_id``) are merged in ascending order into a stored table that
+starts empty.  The table holds the people as they were after every batch: each
+version that was a person's newest after some batch, with the batch that replaced
+it.  So a backlog of many batches is merged in one pass, and the table after each
+of them can still be read.
+
+Merging is associative and idempotent: late rows never replace newer versions, and
+a batch merged twice changes nothing.  A step publishes the table together with the
+list of its batches, so a restart skips them and a step that stopped half-way is
+simply done again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidytables.operators import cleaning
-from tidytables.operators.versions import instant, latest_person_versions, latest_planet_versions
-from tidytables.plans.people import join_homeworlds
+from tidytables.operators.versions import instant, latest_per_key, latest_planet_versions
+from tidytables.plans.people import HOMEWORLD_COLUMNS, join_homeworlds
 from tidytables.session import job_root, landed
-from tidytables.sources.storage import read_table, table_exists, write_table
+from tidytables.sources import snapshots
 
-APPLIED = "applied_batches"
+PEOPLE = "people_current"
+HOMEWORLDS = "homeworlds_current"
 
 
-def pending_batches(spark: SparkSession, rows: DataFrame, root: str) -> list[int]:
-    """Batch ids present in ``rows`` and not yet recorded under ``root``, ascending.
-
-    Only the distinct batch ids (one per landing, not per row) reach the driver.
-    """
-    ids = rows.select("batch_id").distinct()
-    if table_exists(spark, root, APPLIED):
-        ids = ids.join(read_table(spark, root, APPLIED), "batch_id", "left_anti")
-    return sorted(r["batch_id"] for r in ids.collect() if r["batch_id"] is not None)
+def pending_batches(rows: DataFrame, applied: list[int]) -> list[int]:
+    """Batch ids in ``rows`` that are not yet applied, ascending; one id per landing reaches the driver."""
+    found = {r["batch_id"] for r in rows.select("batch_id").distinct().collect()}
+    return sorted(found - {None, *applied})
 
 
 def steps(batch_ids: list[int], batches_per_step: int | None) -> Iterator[list[int]]:
@@ -44,92 +42,88 @@ def steps(batch_ids: list[int], batches_per_step: int | None) -> Iterator[list[i
         yield batch_ids[i : i + size]
 
 
-def _record(spark: SparkSession, root: str, step: list[int]) -> None:
-    new = spark.createDataFrame([(b,) for b in step], "batch_id bigint")
-    if table_exists(spark, root, APPLIED):
-        new = read_table(spark, root, APPLIED).unionByName(new).distinct()
-    write_table(new, root, APPLIED)
+def of_batches(rows: DataFrame, step: list[int]) -> DataFrame:
+    """The rows of some batches, filtered in the scan."""
+    return rows.where(f"batch_id in ({', '.join(map(str, step))})")
+
 
+def newest_after_each_batch(rows: DataFrame, key: str = "url") -> DataFrame:
+    """Versions that were their key's newest after some batch, with the batch that replaced them.
+
+    ``replaced_in`` is null for the version that is the newest now.  Rows are reduced
+    to one for each key and batch first, so the window holds at most as many rows of a
+    key as there are batches.
+    """
+    best = latest_per_key(rows.drop("replaced_in"), [key, "batch_id"], [instant("edited")])
+    in_order = Window.partitionBy(key).orderBy("batch_id")
+    before = F.max(instant("edited")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    newer = best.withColumn("_before", before).where(F.col("_before").isNull() | (instant("edited") > F.col("_before")))
+    return newer.drop("_before").withColumn("replaced_in", F.lead("batch_id").over(in_order))
 
-def _rows_of(rows: DataFrame, step: list[int]) -> DataFrame:
-    spark = rows.sparkSession
-    ids = spark.createDataFrame([(b,) for b in step], "batch_id bigint")
-    return rows.join(F.broadcast(ids), "batch_id", "left_semi")
 
+def after_batch(table: DataFrame, batch: int | None = None) -> DataFrame:
+    """The merged table as it was after ``batch``; as it is now without one."""
+    if batch is None:
+        found = table.where("replaced_in is null")
+    else:
+        found = table.where((F.col("batch_id") <= batch) & (F.col("replaced_in").isNull() | (F.col("replaced_in") > batch)))
+    return found.drop("replaced_in")
 
-def merge_people(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """The latest version per URL over the stored table and a batch of rows."""
-    merged = batch if current is None else current.unionByName(batch.select(*current.columns))
-    return latest_person_versions(merged)
+
+def merge_people(at: snapshots.Snapshot, rows: DataFrame, applied: list[int] | None = None) -> snapshots.Snapshot:
+    """Merge person rows into the published current people; only buckets with changed people are written."""
+    table, _ = snapshots.merge(at, PEOPLE, rows, ["url"], newest_after_each_batch)
+    return snapshots.publish(at, {PEOPLE: table}, **({"applied": applied} if applied else {}))
+
+
+def people_after(spark: SparkSession, root: str, batch: int | None = None) -> DataFrame:
+    """The current people that ``root`` holds, or held after ``batch``."""
+    return after_batch(snapshots.latest(spark, root).table(PEOPLE), batch)
 
 
 def people_incremental_upsert(
-    spark: SparkSession,
-    source_dir: str,
-    root: str | None = None,
-    batches_per_step: int | None = None,
+    spark: SparkSession, source_dir: str, root: str | None = None, batches_per_step: int | None = None
 ) -> DataFrame:
-    """Merge landed person batches into ``people_current`` (one row per URL); return it.
+    """Merge landed person batches into the stored current people (one row per URL); return them.
 
-    ``batches_per_step`` bounds how many pending batches one step merges
-    (all pending ones by default).  Late rows never replace a newer version.
+    ``batches_per_step`` bounds how many pending batches one step merges (all by
+    default); ``people_after`` reads the table as it was after any of them.
     """
     root = root or job_root(spark, "people_incremental_upsert")
     rows = landed(spark, source_dir, "person_records")
-    columns = ["url"] + [c for c in rows.columns if c != "url"]
-    for step in steps(pending_batches(spark, rows, root), batches_per_step):
-        current = read_table(spark, root, "people_current") if table_exists(spark, root, "people_current") else None
-        write_table(merge_people(current, _rows_of(rows, step)).select(*columns), root, "people_current")
-        _record(spark, root, step)
-    if not table_exists(spark, root, "people_current"):
-        write_table(rows.limit(0).select(*columns), root, "people_current")
-    return read_table(spark, root, "people_current")
+    rows = rows.select("url", *[c for c in rows.columns if c != "url"])
+    at = snapshots.latest(spark, root)
+    applied = at.notes.get("applied", [])
+    for step in steps(pending_batches(rows, applied), batches_per_step):
+        applied = [*applied, *step]
+        at = merge_people(at, of_batches(rows, step), applied)
+    return people_after(spark, root) if PEOPLE in at.tables else rows.limit(0)
 
 
 def homeworlds_incremental_refresh(
-    spark: SparkSession,
-    source_dir: str,
-    root: str | None = None,
-    batches_per_step: int | None = None,
+    spark: SparkSession, source_dir: str, root: str | None = None, batches_per_step: int | None = None
 ) -> DataFrame:
-    """Keep the one-row-per-person ``homeworlds_current`` table up to date as batches land.
+    """Keep the one-row-per-person homeworlds table up to date as person batches land.
 
-    Each step finds the people whose latest version in the step is newer
-    than the stored one (or new), rebuilds only their homeworld rows
-    against the current planets, and merges them into the stored table.
-    The homeworlds table is stored before the people versions it was built
-    from, so an interrupted step recomputes the same changes on restart.
+    Only people with rows in a step are cleaned and joined to their planet; rows of
+    other people stay as they were joined.  Batches are merged as in
+    ``people_incremental_upsert``.
     """
     root = root or job_root(spark, "homeworlds_incremental_refresh")
-    rows = landed(spark, source_dir, "person_records")
-    planets = cleaning.clean_planets(latest_planet_versions(landed(spark, source_dir, "planet_records")), "null")
-    for step in steps(pending_batches(spark, rows, root), batches_per_step):
-        have = table_exists(spark, root, "people_current")
-        latest = latest_person_versions(_rows_of(rows, step))
-        if have:
-            stored = read_table(spark, root, "people_current").select(
-                "url", instant("edited").alias("_stored")
-            )
-            changed = latest.join(stored, "url", "left").where(
-                F.col("_stored").isNull() | (instant("edited") > F.col("_stored"))
-            ).drop("_stored")
-        else:
-            changed = latest
-        fresh = join_homeworlds(
-            cleaning.clean_people(changed, "null").withColumn("person_url", F.col("url")),
-            planets,
-            ["person_url"],
-        )
-        if table_exists(spark, root, "homeworlds_current"):
-            old = read_table(spark, root, "homeworlds_current")
-            fresh = old.join(fresh.select("person_url"), "person_url", "left_anti").unionByName(fresh)
-        write_table(fresh, root, "homeworlds_current")
-        current = read_table(spark, root, "people_current") if have else None
-        write_table(merge_people(current, changed), root, "people_current")
-        _record(spark, root, step)
-    if not table_exists(spark, root, "homeworlds_current"):
-        empty = join_homeworlds(
-            cleaning.clean_people(rows.limit(0), "null").withColumn("person_url", F.col("url")), planets, ["person_url"]
-        )
-        write_table(empty, root, "homeworlds_current")
-    return read_table(spark, root, "homeworlds_current")
+    columns = ["url", "edited", "batch_id", "name", "homeworld", "mass"]
+    rows = landed(spark, source_dir, "person_records").select(*columns)
+    planets = latest_planet_versions(landed(spark, source_dir, "planet_records").select("url", "edited", "name"))
+
+    def joined(people: DataFrame) -> DataFrame:
+        clean = cleaning.clean_people(people, "null", skip=["url", "edited"])
+        return join_homeworlds(clean.withColumnRenamed("url", "person_url"), planets, ["person_url", "edited", "batch_id"])
+
+    at = snapshots.latest(spark, root)
+    applied = at.notes.get("applied", [])
+    for step in steps(pending_batches(rows, applied), batches_per_step):
+        applied = [*applied, *step]
+        fresh = joined(of_batches(rows, step))
+        table, _ = snapshots.merge(at, HOMEWORLDS, fresh, ["person_url"], lambda all_rows: newest_after_each_batch(all_rows, "person_url"))
+        at = snapshots.publish(at, {HOMEWORLDS: table}, applied=applied)
+    now = after_batch(at.table(HOMEWORLDS)) if HOMEWORLDS in at.tables else joined(rows.limit(0))
+    return now.select("person_url", *HOMEWORLD_COLUMNS)

@@ -18,12 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidytables.operators import cleaning
-from tidytables.operators.versions import instant, latest_person_versions
+from tidytables.plans.incremental import PEOPLE, merge_people, people_after
 from tidytables.plans.people import HOMEWORLD_COLUMNS, join_homeworlds
 from tidytables.plans.submissions import apply_submissions, cells_of
 from tidytables.session import job_root, landed
-from tidytables.sources import api, files
-from tidytables.sources.storage import is_directory, path_exists, read_table, table_exists, write_table
+from tidytables.sources import api, files, snapshots
+from tidytables.sources.storage import is_directory, path_exists
 
 
 def read_stream(spark: SparkSession, source_dir: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -104,38 +104,24 @@ def people_stream_upsert(
     trigger: dict | None = None,
     max_files: int | None = None,
 ) -> DataFrame:
-    """Keep ``people_current`` (latest ``edited`` per URL) up to date from a stream of person rows.
-
-    A streaming aggregation keeps, per URL, the greatest version seen so far
-    in the state store and emits the URLs it changed in each micro-batch
-    (update mode).  Each micro-batch appends only those changed versions to
-    ``people_changes/epoch=<id>`` (rewritten as a whole if the batch is
-    replayed), so a batch costs in proportion to its changes, not to the
-    table.  ``people_current`` is then compacted from the change log with the
-    same latest-version aggregate; late rows never win because every change
-    carries its ``edited`` instant.
+    """Keep the current people (latest ``edited`` per URL) up to date from a stream of person rows.
+
+    Every micro-batch is merged into the published table at once, so a query that keeps
+    running shows new versions as they arrive (``incremental.people_after`` reads
+    them).  Merging is idempotent: a micro-batch that is replayed after a failure changes
+    nothing, late rows never win, and no streaming state is kept.
     """
     root = root or job_root(spark, "people_stream_upsert")
     stream = read_stream(spark, source_dir, "person_records", max_files)
-    others = [c for c in stream.columns if c != "url"]
-    latest = stream.groupBy("url").agg(
-        F.max(F.struct(instant("edited").alias("_ts"), *[F.col(c) for c in others])).alias("_b")
-    )
-    updates = latest.select("url", *[F.col(f"_b.{c}").alias(c) for c in others])
-    columns = ["url"] + others
+    stream = stream.select("url", *[c for c in stream.columns if c != "url"])
 
     def per_batch(batch: DataFrame, epoch: int) -> None:
-        batch.select(*columns).write.mode("overwrite").parquet(_epoch_path(root, "people_changes", epoch))
-
-    _run(updates.writeStream.outputMode("update").foreachBatch(per_batch), root, "people_stream_upsert", trigger)
-    changes_path = f"{root}/people_changes"
-    if path_exists(spark, changes_path):
-        changes = spark.read.schema(landed(spark, source_dir, "person_records").schema).parquet(changes_path)
-        current = latest_person_versions(changes.select(*columns))
-    else:
-        current = landed(spark, source_dir, "person_records").limit(0).select(*columns)
-    write_table(current, root, "people_current")
-    return read_table(spark, root, "people_current")
+        merge_people(snapshots.latest(batch.sparkSession, root), batch)
+
+    _run(stream.writeStream.foreachBatch(per_batch), root, "people_stream_upsert", trigger)
+    if PEOPLE not in snapshots.latest(spark, root).tables:
+        return spark.createDataFrame([], stream.schema)
+    return people_after(spark, root)
 
 
 def homeworlds_stream(
