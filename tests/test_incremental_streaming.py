@@ -7,6 +7,7 @@ import json
 from landing import PAGES_SCHEMA, PERSON_SCHEMA, PLANET_SCHEMA, land, person, planet
 from pyspark.sql import functions as F
 from tidytables.plans import crawl, incremental, people
+from tidytables.sources import snapshots
 from tidytables.streaming import jobs
 
 import datetime as dt
@@ -30,8 +31,7 @@ def test_upsert_restart_and_late_rows(spark, scratch):
     want = _current(people.current_people(spark, src_b))
     assert _current(out) == want
     assert [r for r in want if r[0] == "u1"] == [("u1", "new", "2025-02-05T00:00:00.000000Z")]
-    applied = sorted(r["batch_id"] for r in spark.read.parquet(f"{root}/applied_batches.parquet").collect())
-    assert applied == [1, 2, 3, 4]
+    assert snapshots.latest(spark, root).notes["applied"] == [1, 2, 3, 4]
     assert _current(incremental.people_incremental_upsert(spark, src_b, root=root)) == want
 
 

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def instant(c: str | Column) -> Column:
@@ -46,7 +47,33 @@ def latest_planet_versions(planets: DataFrame) -> DataFrame:
     return latest_per_key(planets, ["url"], [instant("edited")])
 
 
-DAY_MICROS = 86_400_000_000
+#: Rows of a key are put in order within minutes, minutes within days, and days, so that no task gets them all.
+MINUTE, DAY = 60_000_000, 86_400_000_000
+
+
+def best_before(df: DataFrame, key: str, at: Column, value: Column, best: Callable[[Column], Column], name: str) -> DataFrame:
+    """Add the ``best`` (``F.max`` or ``F.min``) ``value`` among the key's rows with a smaller ``at``.
+
+    ``at`` is in microseconds.  Null where no row comes before.  Each minute and each
+    day of a key is summed up by its best value; the best of earlier days, of earlier
+    minutes of the day and of earlier rows of the minute are then compared.  No pairs
+    are formed, and a key with very many rows spans many tasks.
+    """
+    better = F.greatest if best is F.max else F.least
+
+    def earlier(within: list[str], order: str, of: str) -> Column:
+        return best(of).over(Window.partitionBy(key, *within).orderBy(order).rowsBetween(Window.unboundedPreceding, -1))
+
+    timed = df.withColumn("_at", at).withColumn("_minute", F.floor(F.col("_at") / MINUTE)).withColumn("_value", value)
+    minutes = timed.groupBy(key, "_minute").agg(best("_value").alias("_best")).withColumn("_day", F.floor(F.col("_minute") / (DAY // MINUTE)))
+    days = minutes.groupBy(key, "_day").agg(best("_best").alias("_best"))
+    days = days.select(key, "_day", earlier([], "_day", "_best").alias("_days_before"))
+    minutes = minutes.withColumn("_minutes_before", earlier(["_day"], "_minute", "_best")).join(days, [key, "_day"])
+    carried = minutes.select(key, "_minute", better("_days_before", "_minutes_before").alias("_carried"))
+    in_minute = Window.partitionBy(key, "_minute").orderBy("_at").rangeBetween(Window.unboundedPreceding, -1)
+    inside = timed.withColumn("_inside", best("_value").over(in_minute))
+    found = inside.join(carried, [key, "_minute"])
+    return found.select(*df.columns, better("_carried", "_inside").alias(name))
 
 
 def late_versions(df: DataFrame, key: str, version: str, landed: str) -> DataFrame:
@@ -55,41 +82,61 @@ def late_versions(df: DataFrame, key: str, version: str, landed: str) -> DataFra
     Versions are distinct ``(key, version)`` pairs, ``version`` an ISO instant.
     A version is late when another version of its key has a greater version
     instant and a smaller landing time; ``newer_<version>`` is the greatest such.
+    """
+    versions = df.groupBy(key, version).agg(F.min(landed).alias(landed))
+    newest = F.struct(instant(version).alias("ts"), F.col(version))
+    prior = best_before(versions, key, F.unix_micros(landed), newest, F.max, "_prior")
+    late = prior.where(F.col("_prior.ts") > instant(version))
+    return late.select(key, version, landed, F.col("_prior").getField(version).alias(f"newer_{version}"))
+
+
+def current_intervals(df: DataFrame, key: str, version: str, landed: str) -> DataFrame:
+    """Every distinct version with the time during which it was its key's current one.
 
-    The answer is a running maximum of version instants in landing order per
-    key.  To keep a key with very many versions out of a single task, its
-    versions (copies combined by a partial aggregate) are cut by landing day.
-    Each key and day is summarised by its greatest version; a window over those
-    summaries (one row per key and day) carries the maximum of earlier days in,
-    and a window inside each day adds the running maximum there.  No pairs are
-    formed, and the cut depends on the row alone, so every plan agrees on it.
+    The current version at a moment is the newest that had landed by then.  Adds
+    ``current_from`` and ``current_to`` (start included, end excluded; both null for a
+    version that was never current, the latter also for the one that still is) and
+    ``is_current``.
     """
-    versions = df.groupBy(key, version).agg(F.min(landed).alias(landed)).select(
-        key, version, landed, instant(version).alias("_ts"), F.unix_micros(F.col(landed)).alias("_at")
-    )
-    ranged = versions.withColumn("_pid", F.floor(F.col("_at") / DAY_MICROS))
-    best = F.struct(F.col("_ts"), F.col(version))
-    summary = ranged.groupBy("_pid", key).agg(F.max(best).alias("_part_max"))
-    carry = summary.select(
-        "_pid",
-        key,
-        F.max("_part_max")
-        .over(Window.partitionBy(key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))
-        .alias("_carry"),
-    )
-    w_inside = (
-        Window.partitionBy("_pid", key).orderBy("_at").rangeBetween(Window.unboundedPreceding, -1)
-    )
-    inside = ranged.withColumn("_inside", F.max(best).over(w_inside))
-    prior = inside.join(carry, ["_pid", key], "left").withColumn(
-        "_prior",
-        F.when(F.col("_carry").isNull(), F.col("_inside"))
-        .when(F.col("_inside").isNull(), F.col("_carry"))
-        .otherwise(F.greatest(F.col("_carry"), F.col("_inside"))),
-    )
-    return prior.where(F.col("_prior._ts") > F.col("_ts")).select(
-        key,
-        version,
-        landed,
-        F.col("_prior").getField(version).alias(f"newer_{version}"),
+    versions = df.dropDuplicates([key, version])
+    found = best_before(versions, key, -F.unix_micros(instant(version)), F.col(landed), F.min, "_newer_landed")
+    was_current = F.col("_newer_landed").isNull() | (F.col("_newer_landed") > F.col(landed))
+    return found.select(
+        *df.columns,
+        F.when(was_current, F.col(landed)).alias("current_from"),
+        F.when(was_current, F.col("_newer_landed")).alias("current_to"),
+        F.col("_newer_landed").isNull().alias("is_current"),
     )
+
+
+def changes(df: DataFrame, key: str, version: str, skip: Sequence[str] = ()) -> DataFrame:
+    """What differs between each version and the one before it, value by value.
+
+    Text columns give the old and the new value if they differ.  Lists are compared as
+    sets without nulls: an element that came has only a new value, one that went only
+    an old one.  A key's first version gives no rows.
+    """
+    fields = [f for f in df.schema.fields if f.name not in (key, version, *skip)]
+    versions = df.dropDuplicates([key, version]).select(key, version, *[f.name for f in fields])
+    at = F.unix_micros(instant(version))
+    whole = F.struct(at.alias("_at"), version, *[f.name for f in fields])
+    pairs = best_before(versions, key, at, whole, F.max, "_old").where("_old is not null")
+
+    def change(name: str, old: Column, new: Column) -> Column:
+        return F.struct(F.lit(name).alias("column_name"), old.cast("string").alias("old_value"), new.cast("string").alias("new_value"))
+
+    def went(name: str, elements: Column) -> Column:
+        return F.transform(elements, lambda x: change(name, x, F.lit(None)))
+
+    def came(name: str, elements: Column) -> Column:
+        return F.transform(elements, lambda x: change(name, F.lit(None), x))
+
+    found = []
+    for f in fields:
+        old, new = F.col("_old").getField(f.name), F.col(f.name)
+        if isinstance(f.dataType, T.ArrayType):
+            old, new = (F.filter(F.coalesce(c, F.array().cast(f.dataType)), lambda x: x.isNotNull()) for c in (old, new))
+            found += [went(f.name, F.array_except(old, new)), came(f.name, F.array_except(new, old))]
+        else:
+            found.append(F.filter(F.array(change(f.name, old, new)), lambda c: ~c["old_value"].eqNullSafe(c["new_value"])))
+    return pairs.select(key, version, F.col("_old").getField(version).alias(f"previous_{version}"), F.inline(F.concat(*found)))

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidytables.session import checkpoint_dir, landed
-from tidytables.sources import api
+from tidytables.session import checkpoint_dir, job_root, landed
+from tidytables.sources import api, snapshots
 
 # A next link that names its target page: ends in "?page=<N>".
 NEXT_PAGE_PATTERN = r"\?page=([0-9]+)\z"
@@ -63,6 +63,7 @@ def usable_pages(responses: DataFrame) -> DataFrame:
         F.when(target != "", target.try_cast("int")).alias("next_page"),
         "b.n_records",
         "b.declared_count",
+        "b.fetch_id",
     )
 
 
@@ -111,13 +112,8 @@ def reachable_pages(nodes: DataFrame, start_page: int = 1) -> DataFrame:
         )
 
 
-def page_chain_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per crawl run: pages visited from page 1 along next links, their records, and completeness.
-
-    ``complete`` is true when the last visited page has no next link;
-    ``declared_count`` is the count the first page announces.
-    """
-    responses = landed(spark, source_dir, "api_pages")
+def crawl_runs(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The report of ``page_chain_completeness`` on every run, and the pages visited in it."""
     nodes = usable_pages(responses).checkpoint()
     visited = reachable_pages(nodes).join(nodes, ["run_id", "page"], "inner")
     per_run = visited.groupBy("run_id").agg(
@@ -127,7 +123,7 @@ def page_chain_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     first = nodes.where(F.col("page") == 1).select("run_id", "declared_count")
     runs = responses.groupBy("run_id").agg(F.min("endpoint").alias("endpoint"))
-    return (
+    report = (
         runs.join(per_run, "run_id", "left")
         .join(first, "run_id", "left")
         .select(
@@ -139,3 +135,54 @@ def page_chain_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
             "declared_count",
         )
     )
+    return report, visited
+
+
+def page_chain_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per crawl run: pages visited from page 1 along next links, their records, and completeness.
+
+    ``complete`` is true when the last visited page has no next link;
+    ``declared_count`` is the count the first page announces.
+    """
+    return crawl_runs(landed(spark, source_dir, "api_pages"))[0]
+
+
+def publish_catalog(at: snapshots.Snapshot, responses: DataFrame) -> snapshots.Snapshot:
+    """Publish the records of each endpoint's latest complete run, all endpoints at once.
+
+    The latest run is the one with the latest response, ties by the higher id.  An
+    endpoint whose latest complete run is published already, or that has none, stays as
+    it is.
+    """
+    report, visited = crawl_runs(responses)
+    ends = responses.groupBy("run_id").agg(F.max("fetched_at").alias("ended"))
+    newest = report.where("complete").join(ends, "run_id").groupBy("endpoint").agg(F.max(F.struct("ended", "run_id")).alias("b"))
+    # One row for each endpoint that has a record schema.
+    runs = {r["endpoint"]: r["run_id"] for r in newest.where(F.col("endpoint").isin(*api.RECORD_SCHEMAS)).select("endpoint", "b.run_id").collect()}
+    published = at.notes.get("runs", {})
+    written = {}
+    for endpoint, run in runs.items():
+        if published.get(endpoint) == run:
+            continue
+        pages = visited.where(F.col("run_id") == run).select("fetch_id")
+        kept = responses.where((F.col("run_id") == run) & (F.col("endpoint") == endpoint)).join(pages, "fetch_id", "left_semi")
+        records = api.records(api.record_variants(kept, ["run_id"]), api.RECORD_SCHEMAS[endpoint], ["run_id"])
+        written[endpoint] = snapshots.write(at, endpoint, records)
+    return snapshots.publish(at, written, runs=published | runs) if written else at
+
+
+def catalog_snapshot_publish(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Publish the latest complete crawl of each endpoint; return what people and planets share.
+
+    The tables ``people`` and ``planets`` at ``root`` have all fields of their records.
+    They change together: a reader never meets half of a crawl, nor one new table beside
+    an old one.
+    """
+    root = root or job_root(spark, "catalog_snapshot_publish")
+    at = publish_catalog(snapshots.latest(spark, root), landed(spark, source_dir, "api_pages"))
+    shared = ["url", "name", "films", "created", "edited"]
+    schema = "endpoint string, run_id bigint, url string, name string, films array<string>, created string, edited string"
+    found = spark.createDataFrame([], schema)
+    for endpoint in sorted(at.tables):
+        found = found.union(at.table(endpoint).select(F.lit(endpoint), "run_id", *shared))
+    return found

@@ -21,6 +21,8 @@ from tidytables.functions.text import PLACEHOLDERS, is_placeholder_like
 from tidytables.operators import cleaning
 from tidytables.operators.joins import lookup_join
 from tidytables.operators.versions import (
+    changes,
+    current_intervals,
     late_versions,
     latest_person_versions,
     latest_planet_versions,
@@ -224,6 +226,25 @@ def late_person_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return late_versions(landed(spark, source_dir, "person_records"), "url", "edited", "landed_at")
 
 
+def people_current_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of every person with the interval during which it was the current one.
+
+    Shows what a reader saw at any moment, late rows included.
+    """
+    people = landed(spark, source_dir, "person_records")
+    first = ["url", "edited", "batch_id", "landed_at"]
+    people = people.select(*first, *[c for c in people.columns if c not in first])
+    return current_intervals(people, "url", "edited", "landed_at")
+
+
+def people_change_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What changed in each person from one version to the next, one row per value."""
+    people = landed(spark, source_dir, "person_records")
+    return changes(people, "url", "edited", skip=["batch_id", "landed_at"]).select(
+        "url", "edited", "previous_edited", "column_name", "old_value", "new_value"
+    )
+
+
 def sentinel_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Placeholder-like values per text column of person records, exact ones marked.
 

@@ -159,7 +159,7 @@ def apply_submissions(
     root: str,
     if_exists: str = "replace",
     tag: str | None = None,
-    load_from: str = "cells",
+    load_from: str | None = "cells",
 ) -> DataFrame:
     """Validate a set of submissions and load the accepted ones; return their decisions.
 
@@ -176,7 +176,8 @@ def apply_submissions(
 
     The film partitions are filled from the validated cells (the same rows
     the CSV holds, typed by the contract) or, with ``load_from="csv"`` for a few
-    names, by reading their stored CSV files back.
+    names, by reading their stored CSV files back.  With ``load_from=None`` the files
+    are stored and the film table is left alone.
     """
     if if_exists not in ("replace", "error"):
         raise ValueError("if_exists must be 'replace' or 'error'")
@@ -246,12 +247,13 @@ def apply_submissions(
         else:
             rows = winner_cells.withColumnRenamed("row_index", "row_id")
         text = lambda c: F.nullif(F.col(c), F.lit("")).alias(c)
-        files.replace_partitions(
-            rows.select("row_id", text("name"), text("lead_actor"), text("rating").cast("bigint").alias("rating"), F.col("file_name").alias("submission")),
-            f"{root}/films",
-            "submission",
-            loaded.select(F.col("file_name").alias("submission")),
-        )
+        if load_from:
+            files.replace_partitions(
+                rows.select("row_id", text("name"), text("lead_actor"), text("rating").cast("bigint").alias("rating"), F.col("file_name").alias("submission")),
+                f"{root}/films",
+                "submission",
+                loaded.select(F.col("file_name").alias("submission")),
+            )
     finally:
         winner_cells.unpersist()
     new_state = loaded.select("file_name", "submission_id", "submitted_at")
@@ -450,6 +452,37 @@ def _inferred_type(c: Column) -> Column:
     )
 
 
+def inferred(table: DataFrame, key: str) -> DataFrame:
+    """Cells of stored tables with the types that a reader infers from each file by itself.
+
+    ``table`` is what ``read_csv_tables`` gives.  One row per cell: ``column_name``,
+    ``inferred_type``, and the value in the one of ``bigint_value``, ``double_value`` and
+    ``string_value`` that fits; all three are null for an empty cell.
+    """
+    cells = F.inline(F.arrays_zip(F.col("names").alias("column_name"), F.col("cells").alias("cell")))
+    types = table.select(key, cells).groupBy(key, "column_name").agg(_inferred_type(F.col("cell")).alias("inferred_type"))
+    # One row per file: its columns with their types.
+    of_file = types.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct("column_name", "inferred_type"))).alias("_types"))
+    typed = lookup_join(table, of_file.withColumnRenamed(key, "_key"), key, "_key", "inner", measure=False)
+    typed = typed.select(key, "row_id", "_types", cells).withColumn("inferred_type", F.col("_types")[F.col("column_name")])
+    value = lambda kind: F.when(F.col("inferred_type") == kind, F.col("cell").try_cast(kind)).alias(f"{kind}_value")
+    return typed.select(key, "row_id", "column_name", "inferred_type", value("bigint"), value("double"), value("string"))
+
+
+def load_film_files_inferred(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Load every stored film file with column types inferred from its own cells.
+
+    The gate stores the accepted file of each name first.  No schema is declared, so a
+    column may have different types in two files: titles such as ``1917`` alone make
+    ``name`` a whole number.
+    """
+    root = root or job_root(spark, "load_film_files_inferred")
+    log, cells = submissions(spark, source_dir)
+    apply_submissions(spark, log, cells, root, load_from=None)
+    table = files.read_csv_tables(spark, f"{root}/film-files", "file_name")
+    return inferred(table, "file_name").withColumnRenamed("file_name", "submission")
+
+
 def infer_submission_types(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per submission and name in its header: the type that a reader of the stored file would infer.
 
