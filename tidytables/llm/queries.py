@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidytables.llm import html_text, mixing, near_duplicates, pieces, pseudonyms, quality, token_counts, topk
+from tidytables.llm import clusters, html_text, mixing, near_duplicates, pieces, pseudonyms, quality, shards, token_counts, topk
 from tidytables.session import landed
 
 #: Key of the pseudonyms; give your own to keep them from being traced back.
@@ -66,3 +66,25 @@ def mixed_sources(spark: SparkSession, source_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their four-word shingles."""
     return near_duplicates.near_duplicates(landed(spark, source_dir, "documents"), k=4, percent=85)
+
+
+def vector_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sixteen clusters of the document vectors, with how tight they are."""
+    found = landed(spark, source_dir, "embeddings").where(clusters.usable(F.col("embedding"), 64))
+    vectors = found.select(F.col("vec_id").cast("long").alias("id"), clusters.whole(F.col("embedding"), 64).alias("vector"))
+    return clusters.with_inertia(*clusters.cluster(vectors, k=16, rounds=3, seed=1)).withColumnRenamed("id", "vec_id")
+
+
+def sharded_documents(spark: SparkSession, source_dir: str, shards_wanted: int = 24) -> DataFrame:
+    """The place of every document in 24 shuffled shards, and its shard if there were one more."""
+    docs = landed(spark, source_dir, "documents").select("doc_id", "text")
+    text = F.coalesce("text", F.lit(""))
+    return shards.shuffled_shards(docs, shards_wanted).select(
+        "doc_id",
+        (F.octet_length(text) + 8).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("key").alias("law"),
+        "shard",
+        "slot",
+        shards.shard_of(F.col("doc_id"), shards_wanted + 1).alias("grown_shard"),
+    )
