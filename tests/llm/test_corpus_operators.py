@@ -58,6 +58,23 @@ def test_near_duplicates_equal_brute_force(spark):
         assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == brute_groups(dict(enumerate(texts, 1)), k, percent)
 
 
+def test_many_near_copies_make_few_pairs(spark, monkeypatch):
+    rnd = random.Random(8)
+    base = [f"w{i}" for i in range(300)]
+    texts = [" ".join(rnd.choice("xyz") if rnd.random() < 0.007 else w for w in base) for _ in range(800)]
+    written, keep = {}, near_duplicates.stored
+
+    def counted(df, job):
+        found = keep(df, job)
+        written[job] = written.get(job, 0) + found.count()
+        return found
+
+    monkeypatch.setattr(near_duplicates, "stored", counted)
+    found = near_duplicates.near_duplicates(docs_of(spark, texts)).collect()
+    assert Counter(r["component_id"] for r in found).most_common(1)[0][1] > 780
+    assert written["similar-groups"] < 10_000 and written["first-pairs"] < 10_000, written
+
+
 def test_near_duplicates_of_nothing_and_of_repeated_rows(spark):
     assert near_duplicates.near_duplicates(docs_of(spark, []).limit(0)).collect() == []
     twice = docs_of(spark, ["a b c d e f", "x"])
