@@ -140,6 +140,33 @@ def test_pseudonyms_keep_format_and_links():
     assert sorted(pseudonyms.permute(i, 7, 11, b"k", "t") for i in range(77)) == list(range(77))
 
 
+def test_long_texts_take_little_time():
+    import time
+
+    start = time.perf_counter()
+    # Made-up texts that are hard for patterns: no address, and tags that never end.
+    for text in ("0a1b" * 250_000, "x.y-" * 250_000, "a1" * 500_000 + "@"):
+        assert pseudonyms.pseudonymize_text(text, b"k") == (text, 0)
+    for page in ("<p>one</p>" + "<a " * 330_000, "<p>one</p><!-- " + "<a " * 330_000, "<p>one</p><!-- a > b " + "<a " * 330_000):
+        assert html_text.main_text(page).startswith("one")
+    assert time.perf_counter() - start < 20
+
+
+def test_pseudonyms_are_one_to_one():
+    from itertools import product
+    from string import ascii_lowercase
+
+    addresses = [f"{a}@{b}.org" for a, b in product(ascii_lowercase, repeat=2)]
+    new = [pseudonyms.pseudonymize_text(a, b"k")[0] for a in addresses]
+    assert sorted(new) == addresses and not [a for a, b in zip(addresses, new) if a == b]
+    digits = lambda t: "".join(c for c in pseudonyms.pseudonymize_text(t, b"k")[0] if c.isdigit())[-10:]
+    # Numbers set aside for examples.
+    assert len({digits(t) for t in ("(212) 555-0142", "212-555-0142", "212.555.0142", "+1 212 555 0142", "+1-212-555-0142")}) == 1
+    days = [pseudonyms.pseudonymize_text(t, b"k")[0] for t in ("2024-02-29", "29.02.2024", "29/02/2024", "02/29/2024")]
+    year, month, day = days[0].split("-")
+    assert days[1:] == [f"{day}.{month}.{year}", f"{day}/{month}/{year}", f"{month}/{day}/{year}"]
+
+
 def test_account_numbers_end_where_other_words_follow():
     # Example numbers from the published format, not of real accounts.
     numbers = ["AT61 1904 3002 3457 3201", "AT611904300234573201", "BE68 5390 0754 7034", "ES91 2100 0418 4502 0005 1332", "DE89 3704 0044 0532 0130 00"]

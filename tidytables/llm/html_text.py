@@ -115,12 +115,17 @@ def parse(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
             articles -= tag in ARTICLES
         del stack[depth:]
 
-    position = 0
-    while m := TOKEN.search(page, position):
+    # No tag ends after the last bracket, so none is looked for there; a comment may be left open.
+    position, last = 0, page.rfind(">") + 1
+    if "<!--" in page[last:]:
+        page = page[: page.index("<!--", last)]
+    while m := TOKEN.search(page, position, last):
         if m.start() > at:
             text.append(page[at : m.start()])
             linked += (m.start() - at) * (links > 0)
         at = position = m.end()
+        if m[0].startswith("<!--") and not m[0].endswith("-->"):
+            at = position = len(page)
         tag = (m[2] or m[5] or "").lower()
         if not tag:
             continue

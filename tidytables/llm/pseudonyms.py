@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame
 ROUNDS = 8
 
 FOUND = re.compile(
-    r"(?P<email>[A-Za-z0-9][\w.+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,})"
+    # An address is tried only at the start of a run of its characters, so that long runs take no longer.
+    r"(?<![\w.+-])(?:(?![A-Za-z0-9])[\w.+-])*+(?P<email>[A-Za-z0-9][\w.+-]*+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,})"
     r"|(?P<secret>(?i:\b(?:token|password|secret|api[_-]?key)\s*[=:]\s*\"?)[0-9A-Za-z]{16,64}\b|\bAKIA[0-9A-Z]{16}\b)"
     r"|(?P<iban>\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b)"
     r"|(?P<phone>\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{1,4})(?:(?:[ .-]?\d{3,4}){2}|(?:[ .-]?\d{2}){3,4})(?!\d)|(?<![\d-])\(\d{3}\) ?\d{3}-\d{4}(?!\d)|(?<![\d.-])\d{3}[.-]\d{3}[.-]\d{4}(?![\d-]))"
@@ -43,21 +44,45 @@ IBAN_LENGTHS = {
         "SI19 SK24 SM27 SO23 ST25 SV28 TL23 TN24 TR26 UA29 VA22 VG24 XK20 YE30"
     ).split()
 }
+# Telephone country codes of one and of two digits; all others have three.
+SHORT_CODES = frozenset("1 7 20 27 30 31 32 33 34 36 39 40 41 43 44 45 46 47 48 49 51 52 53 54 55 56 57 58 60 61 62 63 64 65 66 81 82 84 86 90 91 92 93 94 95 98".split())
 FIRST_DAY, DAYS = dt.date(1900, 1, 1).toordinal(), 73049  # up to 2099-12-31
 
 
+def _mix(tweak: str, i: int, half: int, key: bytes) -> int:
+    return int.from_bytes(hashlib.blake2b(f"{tweak}|{i}|{half}".encode(), key=key, digest_size=16).digest())
+
+
 def permute(value: int, high: int, low: int, key: bytes, tweak: str) -> int:
     """A keyed permutation of ``0 .. high * low - 1``: a Feistel network on quotient and remainder."""
     left, right = divmod(value, low)
     for i in range(ROUNDS):
-        mix = hashlib.blake2b(f"{tweak}|{i}|{left if i % 2 else right}".encode(), key=key, digest_size=16).digest()
         if i % 2:
-            right = (right + int.from_bytes(mix)) % low
+            right = (right + _mix(tweak, i, left, key)) % low
+        else:
+            left = (left + _mix(tweak, i, right, key)) % high
+    return left * low + right
+
+
+def unpermute(value: int, high: int, low: int, key: bytes, tweak: str) -> int:
+    """The value that ``permute`` turns into this one."""
+    left, right = divmod(value, low)
+    for i in reversed(range(ROUNDS)):
+        if i % 2:
+            right = (right - _mix(tweak, i, left, key)) % low
         else:
-            left = (left + int.from_bytes(mix)) % high
+            left = (left - _mix(tweak, i, right, key)) % high
     return left * low + right
 
 
+def stand_in(value: int, high: int, low: int, key: bytes, tweak: str) -> int:
+    """Another number for each one of ``0 .. high * low - 1``: one-to-one, and none stands for itself.
+
+    The numbers are put in keyed order, and each gets the one after it.
+    """
+    return unpermute((permute(value, high, low, key, tweak) + 1) % (high * low), high, low, key, tweak)
+
+
 def permute_characters(text: str, key: bytes, tweak: str, hexadecimal: bool = False) -> str:
     """Permute digits among digits and letters among letters of the same case; the rest stays."""
     kinds = []
@@ -76,9 +101,7 @@ def permute_characters(text: str, key: bytes, tweak: str, hexadecimal: bool = Fa
     for i in free[len(free) // 2 :]:
         low *= sizes[i]
     shape = tweak + "|" + "".join(c if n == 1 else str(n)[0] for c, n in zip(text, sizes))
-    out = permute(value, high, low, key, shape)
-    if out == value:  # hardly ever, but a value must not stand for itself
-        out = (value + 1) % (high * low)
+    out = stand_in(value, high, low, key, shape)
     letters = []
     for kind in reversed(kinds):
         out, place = divmod(out, len(kind))
@@ -130,6 +153,10 @@ def _iban(text: str, key: bytes) -> str:
     return "".join(c if c == " " else next(new) for c in text)
 
 
+def _day_of_month(day: int) -> int:
+    return dt.date.fromordinal(FIRST_DAY + day).day
+
+
 def _date(text: str, key: bytes) -> str | None:
     mark = re.search(r"\D", text)[0]
     parts = [int(p) for p in text.split(mark)]
@@ -140,8 +167,9 @@ def _date(text: str, key: bytes) -> str | None:
         return None
     if not 0 <= day < DAYS:
         return None
+    # Walk on until it is a day again, and one after the 12th for such days only: their month may come first.
     new = day
-    while (new := permute(new, 271, 271, key, f"date{mark}{order}")) >= DAYS:  # walk on until it is a day again
+    while (new := stand_in(new, 271, 271, key, "date")) >= DAYS or (_day_of_month(new) > 12) != (_day_of_month(day) > 12):
         pass
     when = dt.date.fromordinal(FIRST_DAY + new)
     fields = dict(zip(order, (when.year, when.month, when.day)))
@@ -154,8 +182,7 @@ def _ip(text: str, key: bytes) -> str | None:
         value = int(ipaddress.IPv4Address(text))
     except ValueError:
         return None
-    new = permute(value, 1 << 16, 1 << 16, key, "ip")
-    return str(ipaddress.IPv4Address(new if new != value else value ^ 1))
+    return str(ipaddress.IPv4Address(stand_in(value, 1 << 16, 1 << 16, key, "ip")))
 
 
 def _ssn(text: str, key: bytes) -> str | None:
@@ -176,12 +203,14 @@ def _secret(text: str, key: bytes) -> str:
 
 
 def _phone(text: str, key: bytes) -> str | None:
-    country, _, number = text.partition(" ") if text[0] == "+" and " " in text else ("", "", text)
-    digits = sum(c.isdigit() for c in text)
-    if not 7 <= digits <= 15:
+    """The bare number is replaced, and its marks put back, so every notation gets the same; the country stays."""
+    digits = re.sub(r"\D", "", text)
+    if not 7 <= len(digits) <= 15:
         return None
-    new = permute_characters(number, key, "phone" + country)
-    return f"{country} {new}" if country else new
+    # The notations without a country are those of North America.
+    code = next((digits[:n] for n in (1, 2) if digits[:n] in SHORT_CODES), digits[:3]) if text[0] == "+" else ""
+    new = iter(code + permute_characters(digits[len(code) :], key, f"phone{code or 1}"))
+    return "".join(next(new) if c.isdigit() else c for c in text)
 
 
 RULES = {
@@ -202,7 +231,7 @@ def pseudonymize_text(text: str, key: bytes) -> tuple[str, int]:
         return text, 0
     parts, done, at, replaced = [], 0, 0, 0
     while m := FOUND.search(text, at):
-        start, at = m.span()
+        start, at = m.span(m.lastgroup)
         if m.lastgroup == "iban":
             end = _iban_end(m[0])
             if not end:  # another may begin inside
