@@ -367,6 +367,7 @@ def planets_ingest(
     root = root or job_root(spark, "planets_ingest")
     responses = landed(spark, source_dir, "api_pages").where(F.col("endpoint") == "planets")
     if quarantine_unusable:
+        responses = api.stored_responses(responses)
         write_table(api.quarantine(responses), root, "api_quarantine")
     write_table(_raw_stage(responses, "planets", quarantine_unusable), root, "raw_planets")
     raw = read_table(spark, root, "raw_planets")
@@ -385,6 +386,7 @@ def people_ingest(
     root = root or job_root(spark, "people_ingest")
     responses = landed(spark, source_dir, "api_pages").where(F.col("endpoint") == "people")
     if quarantine_unusable:
+        responses = api.stored_responses(responses)
         write_table(api.quarantine(responses), root, "api_quarantine")
     write_table(_raw_stage(responses, "people", quarantine_unusable), root, "raw_people")
     raw = read_table(spark, root, "raw_people")
@@ -426,6 +428,9 @@ def homeworlds_build(
     """
     root = root or job_root(spark, "homeworlds_build")
     responses = landed(spark, source_dir, "api_pages")
+    from_responses = ("api_quarantine", "raw_people", "raw_planets")
+    if quarantine_unusable and not (resume and all(table_exists(spark, root, name) for name in from_responses)):
+        responses = api.stored_responses(responses)
     if quarantine_unusable and not (resume and table_exists(spark, root, "api_quarantine")):
         write_table(api.quarantine(responses), root, "api_quarantine")
     for name in BUILD_STAGES:
@@ -466,7 +471,7 @@ def quarantine_api_responses(
     as ``raw_people`` and ``raw_planets``.
     """
     root = root or job_root(spark, "quarantine_api_responses")
-    responses = landed(spark, source_dir, "api_pages")
+    responses = api.stored_responses(landed(spark, source_dir, "api_pages"))
     write_table(api.quarantine(responses), root, "api_quarantine")
     for endpoint, key in (("people", "raw_people"), ("planets", "raw_planets")):
         variants = api.record_variants(responses.where(F.col("endpoint") == endpoint))
