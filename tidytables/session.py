@@ -10,9 +10,12 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidytables.sources.storage import _remove_own
+
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
@@ -54,6 +57,14 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_for_now(df: DataFrame, job: str) -> tuple[DataFrame, Callable[[], None]]:
+    """As ``stored``, with a function that removes the new folder once nothing reads it any more."""
+    spark = df.sparkSession
+    path = job_root(spark, job)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path), lambda: _remove_own(spark, path)
+
+
 def landed(spark: SparkSession, source_dir: str, name: str):
     """Read one landed Parquet table ``<source_dir>/<name>.parquet``."""
     return spark.read.parquet(os.path.join(source_dir, f"{name}.parquet"))
