@@ -1,7 +1,7 @@
 """Exact top-k search by inner product over whole-number vectors.
 
-Candidates are cut into ranges of ids.  Inside a range, vectors that point the
-same way are put into one block, and each block knows the greatest and smallest
+Candidates are dealt over ranges of about equal size by a hash of their ids.  Inside
+a range, vectors that point the same way are put into one block, and each block knows the greatest and smallest
 value of every dimension.  Summed per query, these bound any score in the
 block.  A query visits its blocks from the highest bound down and stops when a
 bound falls below its k-th best score so far, so no result is ever missed.
@@ -14,9 +14,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Ids of one range of candidates, queries scored together, vectors in a block.
+#: Candidates of one range, queries scored together, vectors in a block.
 RANGE_ROWS = 4096
-QUERY_ROWS = 1024
+QUERY_ROWS = 4096
 BLOCK_ROWS = 64
 
 HITS = "query_id long, vec_id long, score long"
@@ -104,14 +104,11 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 10) -> DataFrame:
     """
     rows = candidates.where("id is not null and vector is not null").select("id", "vector")
     asked = queries.where("id is not null and vector is not null").select("id", "vector")
-    seen = rows.agg(F.min("id").alias("a"), F.max("id").alias("b"), F.count(F.lit(1)).alias("n")).first()
-    n_queries = asked.count()
-    # An id range as wide as RANGE_ROWS rows on average; where ids lie denser it still holds few times that.
-    gap = max(1, min(8, ((seen["b"] or 0) - (seen["a"] or 0) + 1) // max(1, seen["n"])))
-    chunks = max(1, -(-n_queries // QUERY_ROWS))
-    place = F.floor(F.col("id") / F.lit(RANGE_ROWS * gap))
+    n_ranges = max(1, -(-rows.count() // RANGE_ROWS))
+    chunks = max(1, -(-asked.count() // QUERY_ROWS))
+    place = F.pmod(F.xxhash64("id"), F.lit(n_ranges)).cast("int")
     ranged = rows.withColumn("_range", place).withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))))
-    ranges = rows.select(place.alias("_range")).distinct()
+    ranges = rows.sparkSession.range(n_ranges).select(F.col("id").cast("int").alias("_range"))
     packed = (
         asked.withColumn("_chunk", F.pmod(F.xxhash64("id"), F.lit(chunks)).cast("int"))
         .groupBy("_chunk")
