@@ -22,12 +22,31 @@ RANGE_BITS = 20
 FAN_BITS = 4
 
 
-def response_record(uri: Column, record_id: Column, body: Column) -> Column:
-    """A WARC/1.1 response record (binary) with a text body."""
+#: The namespace of UUIDs made from URLs (RFC 9562).
+URL_NAMESPACE = "6ba7b8119dad11d180b400c04fd430c8"
+
+
+def name_uuid(name: Column) -> Column:
+    """The version 5 UUID of a name in the URL namespace."""
+    digest = F.sha1(F.concat(F.unhex(F.lit(URL_NAMESPACE)), name.cast("binary")))
+    variant = F.translate(F.substring(digest, 17, 1), "0123456789abcdef", "89ab89ab89ab89ab")
+    last = F.concat(variant, F.substring(digest, 18, 3))
+    version = F.concat(F.lit("5"), F.substring(digest, 14, 3))
+    return F.concat_ws("-", F.substring(digest, 1, 8), F.substring(digest, 9, 4), version, last, F.substring(digest, 21, 12))
+
+
+def response_record(uri: Column, name: Column, fetched: Column, body: Column) -> Column:
+    """A WARC/1.1 response record (binary) with a text body.
+
+    ``name`` tells the record from all others; its id is made from it.
+    ``fetched`` is the timestamp of the response.
+    """
     head = F.concat(
         F.lit("WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:uuid:"),
-        record_id,
-        F.lit(">\r\nWARC-Target-URI: "),
+        name_uuid(name),
+        F.lit(">\r\nWARC-Date: "),
+        F.date_format(F.to_utc_timestamp(fetched, F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'"),
+        F.lit("\r\nWARC-Target-URI: "),
         F.coalesce(uri, F.lit("")),
         F.lit("\r\nContent-Type: text/html\r\nContent-Length: "),
         F.octet_length(F.coalesce(body, F.lit(""))).cast("string"),
@@ -36,18 +55,21 @@ def response_record(uri: Column, record_id: Column, body: Column) -> Column:
     return F.concat(head, F.coalesce(body, F.lit("")), F.lit("\r\n\r\n")).cast("binary")
 
 
-def record_digests(records: DataFrame) -> DataFrame:
-    """``file, offset, digest`` of every record (``file, offset, record``).
+def record_digest(record: Column) -> Column:
+    """The hash of a record; a null one has a digest of its own, unlike that of an empty one."""
+    return F.coalesce(F.sha2(record.cast("binary"), 256), F.lit("none"))
+
+
+def _by_place(digests: DataFrame) -> DataFrame:
+    """One digest for each file and offset.
 
     Rows without a file or an offset have no place in an archive and are left
-    out.  A null record has a digest of its own, unlike that of an empty one.
-    Records at one place, as after a repeated row, are hashed together.
+    out.  Records at one place, as after a repeated row, are taken together.
     """
-    digest = F.coalesce(F.sha2(F.col("record").cast("binary"), 256), F.lit("none"))
     return (
-        records.where("file is not null and offset is not null")
+        digests.where("file is not null and offset is not null")
         .groupBy("file", F.col("offset").cast("long").alias("offset"))
-        .agg(F.array_join(F.sort_array(F.collect_list(digest)), " ").alias("digest"))
+        .agg(F.array_join(F.sort_array(F.collect_list("digest")), " ").alias("digest"))
     )
 
 
@@ -78,7 +100,12 @@ def audit(primary: DataFrame, replica: DataFrame) -> DataFrame:
     ``changed``, ``missing`` (from the replica) or ``extra`` (only there).  Equal
     replicas, and two empty ones, give no rows.
     """
-    left, right = (stored(record_digests(r), "record-digests") for r in (primary, replica))
+    return audit_digests(*(r.select("file", "offset", record_digest(F.col("record")).alias("digest")) for r in (primary, replica)))
+
+
+def audit_digests(primary: DataFrame, replica: DataFrame) -> DataFrame:
+    """As ``audit``, for records of which only the ``digest`` is at hand (``file, offset, digest``)."""
+    left, right = (stored(_by_place(r), "record-digests") for r in (primary, replica))
     last = left.select("offset").union(right.select("offset")).agg(F.max("offset")).first()[0] or 0
     height = max(0, -(-max(0, int(last).bit_length() - RANGE_BITS) // FAN_BITS))
     trees = merkle_levels(left, height), merkle_levels(right, height)
