@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 
@@ -157,3 +158,39 @@ def test_stream_gate_older_arrival_never_replaces(spark, scratch):
     out = jobs.submission_stream_gate(spark, src, root=root)          # restarted from its checkpoint
     batch = submissions.film_submission_gate(spark, src, root=f"{scratch}/batch")
     assert _table(out) == _table(batch)
+
+
+def test_failure_cases_judge_each_cell_alone(spark, scratch):
+    log = [(1, "a.csv", "x", _t(1), HEADER), (2, "b.csv", "x", _t(1), ["", "Name", "rating"])]
+    cells = [
+        (1, 0, "", "x", "7.7", None), (1, 0, "", "x", "7.7", None), (1, 1, " ", None, "11", None), (1, 2, "a", "b", "-0", None),
+        (1, 3, "a", "b", "-" + "9" * 400, None), (1, 4, "a", "b", "9" * 400, None), (1, 5, "a", "b", "+0010", None),
+        (2, 0, None, None, " 8", None), (3, 0, None, None, None, None),
+    ]
+    land(spark, scratch, "submission_log", log, LOG_SCHEMA)
+    land(spark, scratch, "submission_rows", cells, ROWS_SCHEMA)
+    got = sorted(tuple(r)[:4] for r in submissions.submission_failure_cases(spark, scratch).collect())
+    assert got == [
+        (1, 0, "name", "not_null"), (1, 0, "rating", "dtype"), (1, 1, "lead_actor", "not_null"), (1, 1, "rating", "le"),
+        (1, 3, "rating", "ge"), (1, 4, "rating", "le"), (2, 0, "rating", "dtype"),
+    ]
+
+
+def test_recovery_loads_only_what_differs(spark, scratch):
+    source, root = f"{scratch}/in", f"{scratch}/store"
+    _land(spark, source)
+    log, cells = submissions.submissions(spark, source)
+    early = log.where("submission_id in (1, 4)")
+    submissions.apply_submissions(spark, early, cells, root)
+    late = [(8, "new.csv", "x", _t(5), HEADER), (9, "b.csv", "x", _t(5), HEADER), (10, "a.csv", "x", _t(4), HEADER)]
+    # b.csv is submitted again with the same rows, a.csv without any.
+    again = [(8, 0, "n", "a", "3", None), (9, 0, "film 4-0", "actor 0", "1", None)]
+    submissions.apply_submissions(
+        spark, spark.createDataFrame(late + [LOG[5]], LOG_SCHEMA), spark.createDataFrame(again, ROWS_SCHEMA), root, load_from=None)
+    files_of_b = {p.name for p in Path(f"{root}/films/submission=b.csv").iterdir()}
+    report = lambda: {r["submission"]: (r["action"], r["n_rows"]) for r in submissions.recover_film_loads(spark, root).collect()}
+    assert report() == {"a.csv": ("reloaded", 0), "b.csv": ("unchanged", 1), "c.csv": ("unchanged", 0), "new.csv": ("loaded", 1)}
+    assert _table(submissions.files.read_films(spark, f"{root}/films")) == [("b.csv", 0, "film 4-0", 1), ("new.csv", 0, "n", 3)]
+    assert {p.name for p in Path(f"{root}/films/submission=b.csv").iterdir()} == files_of_b
+    assert {a for a, _ in report().values()} == {"unchanged"}
+    assert submissions.recover_film_loads(spark, f"{scratch}/nothing").count() == 0

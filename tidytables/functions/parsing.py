@@ -60,6 +60,20 @@ def parse_int(c: Column | str, on_error: str = "raise") -> Parsed:
     return _finish(text, value, on_error, "integer")
 
 
+def parse_grouped_int(
+    c: Column | str, separator: str = ",", dtype: str = "int", on_error: str = "raise"
+) -> Parsed:
+    """Text to a whole number of ``dtype`` after removing every separator wherever it stands.
+
+    ``"1,000,000"`` gives 1000000; ``"12.5"`` and numbers out of the type's range do not parse.
+    """
+    _check_on_error(on_error)
+    text = F.col(c) if isinstance(c, str) else c
+    bare = F.replace(text, F.lit(separator), F.lit(""))
+    value = F.regexp_extract(bare, WHOLE_PATTERN, 1).try_cast(dtype)
+    return _finish(text, value, on_error, "whole number")
+
+
 def parse_grouped_double(
     c: Column | str, separator: str = ",", on_error: str = "raise"
 ) -> Parsed:

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from tidytables.functions.parsing import (
     Parsed,
     parse_grouped_double,
+    parse_grouped_int,
     parse_int,
     parse_suffixed_int,
 )
@@ -84,6 +85,25 @@ def clean_planets(raw_planets: DataFrame, on_error: str = "raise") -> DataFrame:
     return replace_columns(raw_planets, planet_parsers(on_error))
 
 
+# Planet columns that hold plain whole numbers, with the type that fits their values.
+PLANET_NUMBERS = {
+    "rotation_period": "int",
+    "orbital_period": "int",
+    "diameter": "int",
+    "surface_water": "int",
+    "population": "bigint",
+}
+
+
+def planet_facts(raw_planets: DataFrame, on_error: str = "raise") -> DataFrame:
+    """Placeholders to null, then every plain number of a planet typed, as people are cleaned.
+
+    Goes further than :func:`clean_planets`, whose output keeps all other text as landed.
+    """
+    parsers = {c: parse_grouped_int(c, dtype=dtype, on_error=on_error) for c, dtype in PLANET_NUMBERS.items()}
+    return replace_columns(null_sentinels(raw_planets, skip=()), parsers)
+
+
 def unparsable_values(
     df: DataFrame, parsers: Mapping[str, Parsed], key: list[str]
 ) -> DataFrame:

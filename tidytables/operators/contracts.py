@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidytables.operators.joins import lookup_join
+
 # A whole number as submitted text: optional sign and ASCII digits, nothing else.
 WHOLE_TEXT_PATTERN = r"^[+-]?[0-9]+\z"
 
@@ -227,3 +229,37 @@ def report_rows(checks: DataFrame, key: str = "submission_id") -> DataFrame:
 def failures_count(report_col: Column) -> Column:
     """Number of failed checks in a ``report`` array."""
     return F.size(F.filter(report_col, lambda e: e["violations"] > 0)).cast("bigint")
+
+
+def failing_cells(
+    tables: DataFrame,
+    cells: DataFrame,
+    contract: Contract,
+    key: str = "submission_id",
+    header: str = "header",
+    row: str = "row_index",
+) -> DataFrame:
+    """Every cell that breaks the contract: ``key, row, column_name, check_name, value``.
+
+    Takes the same tables as :func:`submission_checks`, which counts per column; here each
+    cell is judged alone, so a column with text in one row and a number out of bounds
+    in another has both reported.  A cell fails one check at most: ``not_null``,
+    ``dtype``, ``ge`` or ``le``.  Rows landed twice count once.
+
+    Good rows are left out where they are read, so only bad ones meet the headers.
+    """
+    judged = []
+    for f in contract.fields:
+        c = F.col(f.name)
+        check = F.when(_blank(c), F.lit(None if f.nullable else "not_null"))
+        if f.integral:
+            number = c.try_cast("double")
+            check = check.when(~c.rlike(WHOLE_TEXT_PATTERN), "dtype")
+            check = check if f.ge is None else check.when(number < F.lit(f.ge), "ge")
+            check = check if f.le is None else check.when(number > F.lit(f.le), "le")
+        judged.append(F.struct(F.lit(f.name).alias("column_name"), check.alias("check_name"), c.alias("value")))
+    bad = cells.select(key, row, F.filter(F.array(*judged), lambda e: e["check_name"].isNotNull()).alias("_bad"))
+    bad = bad.where(F.size("_bad") > 0).dropDuplicates([key, row])
+    headers = tables.select(F.col(key).alias("_key"), F.col(header).alias("_header"))
+    found = lookup_join(bad, headers, key, "_key", "inner").select(key, row, "_header", F.inline("_bad"))
+    return found.where(F.array_contains("_header", F.col("column_name"))).drop("_header")

@@ -10,12 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidytables.session import checkpoint_dir, job_root, landed
+from tidytables.operators.joins import lookup_join
+from tidytables.session import checkpoint_dir, job_root, landed, stored
 from tidytables.sources import api, snapshots
 
 # A next link that names its target page: ends in "?page=<N>".
 NEXT_PAGE_PATTERN = r"\?page=([0-9]+)\z"
 
+# Where the catalog API answers; a page is requested as <CATALOG_URL><endpoint>/?page=<N>.
+CATALOG_URL = "https://archive.example/api/"
+
 
 def latest_page_fetch(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per (run, page): the response that counts after retries, whether it is usable, and the fetch count.
@@ -186,3 +190,61 @@ def catalog_snapshot_publish(spark: SparkSession, source_dir: str, root: str | N
     for endpoint in sorted(at.tables):
         found = found.union(at.table(endpoint).select(F.lit(endpoint), "run_id", *shared))
     return found
+
+
+def crawl_refetch_plan(spark: SparkSession, source_dir: str, base_url: str = CATALOG_URL) -> DataFrame:
+    """The pages still to be requested in each crawl run, so that it need not start anew.
+
+    A run should have its first page, every page it asked for and every page that a
+    usable response links to; those without a usable response are listed, with the
+    number of attempts so far and the status of the last one.
+
+    Each response states up to three pages (the first, its own, the next one), which one
+    aggregate per page brings together.
+    """
+    responses = api.usable_flag(landed(spark, source_dir, "api_pages"))
+    target = F.regexp_extract(F.try_variant_get("_v", "$.next", "string"), NEXT_PAGE_PATTERN, 1)
+    linked = F.when(F.col("usable"), target.try_cast("int"))
+    attempt = F.struct("fetched_at", "fetch_id", "status", "usable")
+    stated = lambda page, made: F.struct(page.alias("page"), made.alias("attempt"))
+    none = F.lit(None).cast("struct<fetched_at: timestamp, fetch_id: bigint, status: int, usable: boolean>")
+    pages = F.array(stated(F.col("page"), attempt), stated(F.lit(1), none), stated(linked, none))
+    known = responses.select("run_id", "endpoint", F.inline(pages)).where("page is not null")
+    per_page = known.groupBy("run_id", "endpoint", "page").agg(
+        F.count("attempt").alias("n_attempts"),
+        F.max("attempt").alias("last"),
+        F.coalesce(F.max("attempt.usable"), F.lit(False)).alias("done"),
+    )
+    url = F.concat(F.lit(base_url), F.col("endpoint"), F.lit("/?page="), F.col("page").cast("string"))
+    return per_page.where("not done").select(
+        "run_id", "endpoint", "page", url.alias("request_url"), "n_attempts", F.col("last.status").alias("last_status")
+    )
+
+
+def crawl_schema_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The JSON types of every field in the records of each crawl run, new ones marked.
+
+    ``absent`` counts the records without the field.  ``is_new`` marks the first run of an
+    endpoint, by the time of its first response, in which a field has that type.
+
+    The records are counted in one pass; all later steps go over those counts, a few
+    rows for each run.
+    """
+    responses = landed(spark, source_dir, "api_pages")
+    run = ["run_id", "endpoint"]
+    counts = stored(api.field_types(api.record_variants(responses, run), run), "field-types")
+    starts = responses.groupBy(*run).agg(F.min("fetched_at").alias("started"))
+    # The counts without a field are those of whole records.
+    runs = counts.where("field is null").select(*run, F.col("n_records").alias("total")).join(starts, run)
+    fields = counts.where("field is not null").select(F.col("endpoint").alias("_of"), "field").distinct()
+    expected = lookup_join(runs, fields, "endpoint", "_of", "inner").select(*run, "started", "field", "total")
+    having = counts.where("field is not null").groupBy(*run, "field").agg(F.sum("n_records").alias("having"))
+    absent = expected.join(having, [*run, "field"], "left").withColumn("n_records", F.col("total") - F.coalesce("having", F.lit(0)))
+    absent = absent.where("n_records > 0").select(*run, "started", "field", F.lit("absent").alias("json_type"), "n_records")
+    present = counts.where("field is not null").join(starts, run).select(absent.columns)
+    found = stored(present.union(absent), "field-drift")
+    kind = ["endpoint", "field", "json_type"]
+    first = found.groupBy(*kind).agg(F.min(F.struct("started", "run_id")).alias("first"))
+    return found.join(first, kind).select(
+        *run, "field", "json_type", "n_records", (F.col("run_id") == F.col("first.run_id")).alias("is_new")
+    )

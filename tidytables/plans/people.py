@@ -20,6 +20,7 @@ from tidytables.functions.parsing import (
 from tidytables.functions.text import PLACEHOLDERS, is_placeholder_like
 from tidytables.operators import cleaning
 from tidytables.operators.joins import lookup_join
+from tidytables.operators.medians import exact_medians
 from tidytables.operators.versions import (
     changes,
     current_intervals,
@@ -27,7 +28,7 @@ from tidytables.operators.versions import (
     latest_person_versions,
     latest_planet_versions,
 )
-from tidytables.session import job_root, landed
+from tidytables.session import job_root, landed, stored
 from tidytables.sources import api
 from tidytables.sources.storage import read_table, table_exists, write_table
 
@@ -221,6 +222,33 @@ def homeworld_people_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return joined.select("url", F.coalesce(F.col("n_people"), F.lit(0)).cast("bigint").alias("n_people"))
 
 
+def homeworld_mass_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How heavy the current people of each planet are: mean, exact median and greatest mass.
+
+    Planets without people are left out; the three figures are null where nobody's mass
+    is known.  People are first counted per planet and mass, and all figures come from
+    those counts, so a planet with very many people costs no more than its distinct masses.
+    """
+    people = homeworlds_current(spark, source_dir).where("url is not null")
+    weights = people.groupBy("url", "homeworld_name", "mass").agg(F.count(F.lit(1)).alias("n"))
+    weights = stored(weights, "people-by-mass")
+    weighed = F.sum(F.when(F.col("mass").isNotNull(), F.col("n")))
+    report = weights.groupBy("url", "homeworld_name").agg(
+        F.sum("n").alias("n_people"),
+        F.coalesce(weighed, F.lit(0)).alias("n_weighed"),
+        (F.sum(F.col("mass") * F.col("n")) / weighed).alias("mean_mass"),
+        F.max("mass").alias("max_mass"),
+    )
+    return report.join(exact_medians(weights, "url", "mass", "n"), "url", "left").select(
+        "url", "homeworld_name", "n_people", "n_weighed", "mean_mass", F.col("median").alias("median_mass"), "max_mass"
+    )
+
+
+def planet_facts(spark: SparkSession, source_dir: str, on_error: str = "null") -> DataFrame:
+    """One current row per planet, placeholders nulled and all plain numbers typed."""
+    return cleaning.planet_facts(planets_current_version(spark, source_dir), on_error)
+
+
 def late_person_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Person versions that landed after a newer version of the same person."""
     return late_versions(landed(spark, source_dir, "person_records"), "url", "edited", "landed_at")

@@ -27,6 +27,7 @@ from tidytables.operators.contracts import (
     WHOLE_TEXT_PATTERN,
     Contract,
     ContractViolation,
+    failing_cells,
     failures_count,
     report_rows,
     submission_checks,
@@ -41,8 +42,8 @@ __all__ = [
     "ContractViolation", "FILM_CONTRACT", "apply_submissions", "cells_of", "check_columns", "check_not_null",
     "check_range", "check_types", "film_partition_load", "film_submission_decisions", "film_submission_gate",
     "film_submission_gate_first_wins", "infer_submission_types", "latest_submission_per_file",
-    "load_film_files_inferred", "read_film_partition", "submission_csv_roundtrip", "submission_file_names",
-    "submit_film_table", "submit_table", "validate_submissions", "validation_report",
+    "load_film_files_inferred", "read_film_partition", "recover_film_loads", "submission_csv_roundtrip", "submission_file_names",
+    "submission_failure_cases", "submit_film_table", "submit_table", "validate_submissions", "validation_report",
 ]
 
 CELL_COLUMNS = ["name", "lead_actor", "rating", "extra"]
@@ -123,6 +124,14 @@ def validation_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return r.where(F.col("violations") > 0).select("submission_id", "column_name", "check_name", "violations")
 
 
+def submission_failure_cases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every submitted cell that breaks the film contract, with its row and value as landed.
+
+    A submitter can mend a rejected table from this list in one go.
+    """
+    return failing_cells(*submissions(spark, source_dir), FILM_CONTRACT)
+
+
 def decide(log: DataFrame, cells: DataFrame, checks: DataFrame | None = None) -> DataFrame:
     """Per submission: failures, data rows, accepted, and whether its file name is a safe key."""
     if checks is None:
@@ -152,6 +161,21 @@ def _order(df: DataFrame) -> Column:
     return F.struct(F.col("submitted_at"), F.col("submission_id"))
 
 
+def film_rows(cells: DataFrame) -> DataFrame:
+    """Cells of accepted submissions as rows of the film table; empty text becomes null."""
+    text = lambda c: F.nullif(F.col(c), F.lit("")).alias(c)
+    return cells.select(
+        "row_id", text("name"), text("lead_actor"), text("rating").cast("bigint").alias("rating"), F.col("file_name").alias("submission")
+    )
+
+
+def stored_film_rows(spark: SparkSession, root: str, keys: list[str] | None = None) -> DataFrame:
+    """Rows of the film table as the stored files (or those of ``keys``) give them."""
+    read = files.read_csv_tables(spark, f"{root}/film-files", "file_name", keys)
+    cell = lambda c: F.try_element_at(F.map_from_arrays("names", "cells"), F.lit(c)).alias(c)
+    return film_rows(read.select("row_id", *map(cell, FILM_CONTRACT.names), "file_name"))
+
+
 def apply_submissions(
     spark: SparkSession,
     log: DataFrame,
@@ -242,14 +266,12 @@ def apply_submissions(
         )
         if load_from == "csv":
             keys = [r["file_name"] for r in loaded.select("file_name").collect()]
-            read = files.read_csv_tables(spark, f"{root}/film-files", "file_name", keys)
-            rows = read.select("row_id", *[F.try_element_at(F.map_from_arrays("names", "cells"), F.lit(c)).alias(c) for c in FILM_CONTRACT.names], "file_name")
+            rows = stored_film_rows(spark, root, keys)
         else:
-            rows = winner_cells.withColumnRenamed("row_index", "row_id")
-        text = lambda c: F.nullif(F.col(c), F.lit("")).alias(c)
+            rows = film_rows(winner_cells.withColumnRenamed("row_index", "row_id"))
         if load_from:
             files.replace_partitions(
-                rows.select("row_id", text("name"), text("lead_actor"), text("rating").cast("bigint").alias("rating"), F.col("file_name").alias("submission")),
+                rows,
                 f"{root}/films",
                 "submission",
                 loaded.select(F.col("file_name").alias("submission")),
@@ -398,6 +420,42 @@ def read_film_partition(
     return files.read_films(spark, f"{root}/films", [files.check_key(key)])
 
 
+def recover_film_loads(spark: SparkSession, root: str) -> DataFrame:
+    """Load every stored file whose partition of the film table has other rows than the file.
+
+    For use after loads failed while their files had been stored.  Returns one row per
+    stored file: ``action`` is ``unchanged``, ``loaded`` (the partition had no rows) or
+    ``reloaded``, and ``n_rows`` counts the file's rows.  Partitions that equal their files
+    are not written.  A run that stops part-way can be repeated: it finds what is left.
+
+    Both sides meet in one aggregate over whole rows, so the largest file is spread over
+    many tasks and equal text is told apart from similar text.
+    """
+    in_files = stored_film_rows(spark, root)
+    in_table = files.read_films(spark, f"{root}/films")
+    side = lambda rows, of_file: rows.select(*files.FILM_COLUMNS, F.lit(of_file).alias("_of_file"))
+    rows = side(in_files, 1).union(side(in_table, 0)).groupBy(*files.FILM_COLUMNS).agg(
+        F.sum("_of_file").alias("_filed"), F.sum(1 - F.col("_of_file")).alias("_loaded")
+    )
+    compared = rows.groupBy("submission").agg(
+        F.max(F.col("_filed") != F.col("_loaded")).alias("_differs"),
+        F.sum("_filed").alias("n_rows"),
+        F.sum("_loaded").alias("_loaded"),
+    )
+    names = files.stored_keys(spark, f"{root}/film-files", "file_name").toDF("submission")
+    action = F.when(~F.coalesce("_differs", F.lit(False)), "unchanged").when(F.col("_loaded") == 0, "loaded").otherwise("reloaded")
+    report = names.join(compared, "submission", "left").select(
+        "submission", action.alias("action"), F.coalesce("n_rows", F.lit(0)).alias("n_rows")
+    )
+    # Stored first: the table it compares with is about to change.
+    report = stored(report, "film-load-recovery")
+    due = report.where("action != 'unchanged'").select("submission")
+    if not due.isEmpty():
+        due_rows = lookup_join(in_files, due.toDF("_due"), "submission", "_due", "left_semi")
+        files.replace_partitions(due_rows, f"{root}/films", "submission", due)
+    return report
+
+
 # --- stored files and names -------------------------------------------------------------
 
 

@@ -201,6 +201,14 @@ def read_csv_tables(spark: SparkSession, root: str, key_col: str, keys: Iterable
     return rows.select(key_col, F.col("_0").cast("long").alias("row_id"), "names", F.slice("_all", 1, F.size("names")).alias("cells"))
 
 
+def stored_keys(spark: SparkSession, root: str, key_col: str) -> DataFrame:
+    """The keys of all stored CSV tables, those without rows included."""
+    schema = T.StructType([T.StructField("value", T.StringType()), T.StructField(key_col, T.StringType())])
+    if not path_exists(spark, root):
+        return spark.createDataFrame([], schema).select(key_col)
+    return spark.read.schema(schema).text(root).select(key_col).distinct()
+
+
 def replace_partitions(df: DataFrame, table_root: str, part_col: str, keys: DataFrame | None = None) -> None:
     """Replace the partitions of ``table_root`` present in ``df``, or in ``keys``.
 
