@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 from support import plan_text
+from tidytables.operators import versions
 from tidytables.operators.joins import fits_broadcast, lookup_join
 from tidytables.operators.versions import late_versions, latest_per_key
 from pyspark.sql import functions as F
@@ -115,3 +116,18 @@ def test_shuffled_lookup_matches_plain_join(spark):
         plain = sorted(tuple(map(str, r)) for r in left.join(right, left["key"] == right["url"], how).collect())
         shuffled = sorted(tuple(map(str, r)) for r in lookup_join(left, right, "key", "url", how, max_rows=0).collect())
         assert shuffled == plain, how
+
+
+def test_changes_put_only_instants_in_order(spark, monkeypatch):
+    ordered = []
+
+    def seen(df, key, at, value, best, name):
+        ordered.append((df.columns, df.select(value.alias("v")).schema["v"].dataType.fieldNames()))
+        return best_before(df, key, at, value, best, name)
+
+    best_before = versions.best_before
+    monkeypatch.setattr(versions, "best_before", seen)
+    rows = [("u", f"2025-01-0{d}T00:00:00Z", note) for d, note in ((3, "c"), (1, "a"), (2, "a"), (3, "c"))]
+    found = versions.changes(spark.createDataFrame(rows, "url string, edited string, note string"), "url", "edited")
+    assert [tuple(r) for r in found.collect()] == [("u", "2025-01-03T00:00:00Z", "2025-01-02T00:00:00Z", "note", "a", "c")]
+    assert ordered == [(["url", "edited"], ["_at", "edited"])]

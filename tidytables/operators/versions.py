@@ -115,12 +115,19 @@ def changes(df: DataFrame, key: str, version: str, skip: Sequence[str] = ()) ->
     Text columns give the old and the new value if they differ.  Lists are compared as
     sets without nulls: an element that came has only a new value, one that went only
     an old one.  A key's first version gives no rows.
+
+    Only instants are put in order.  A whole row then moves once, to the version that
+    follows it, so that little more than the table itself is shuffled.
     """
     fields = [f for f in df.schema.fields if f.name not in (key, version, *skip)]
     versions = df.dropDuplicates([key, version]).select(key, version, *[f.name for f in fields])
     at = F.unix_micros(instant(version))
-    whole = F.struct(at.alias("_at"), version, *[f.name for f in fields])
-    pairs = best_before(versions, key, at, whole, F.max, "_old").where("_old is not null")
+    instants = df.select(key, version).distinct()
+    before = best_before(instants, key, at, F.struct(at.alias("_at"), version), F.max, "_before").where("_before is not null")
+    links = before.select(key, version, F.col("_before").getField(version).alias("_previous"))
+    rows = versions.select(F.col(key).alias("_key"), F.col(version).alias("_version"), F.struct(*[f.name for f in fields]).alias("_old"))
+    followed = links.join(rows, (F.col(key) == F.col("_key")) & (F.col("_previous") == F.col("_version")))
+    pairs = versions.join(followed.select(key, version, "_previous", "_old"), [key, version])
 
     def change(name: str, old: Column, new: Column) -> Column:
         return F.struct(F.lit(name).alias("column_name"), old.cast("string").alias("old_value"), new.cast("string").alias("new_value"))
@@ -139,4 +146,4 @@ def changes(df: DataFrame, key: str, version: str, skip: Sequence[str] = ()) ->
             found += [went(f.name, F.array_except(old, new)), came(f.name, F.array_except(new, old))]
         else:
             found.append(F.filter(F.array(change(f.name, old, new)), lambda c: ~c["old_value"].eqNullSafe(c["new_value"])))
-    return pairs.select(key, version, F.col("_old").getField(version).alias(f"previous_{version}"), F.inline(F.concat(*found)))
+    return pairs.select(key, version, F.col("_previous").alias(f"previous_{version}"), F.inline(F.concat(*found)))
