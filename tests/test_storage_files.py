@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -104,3 +105,34 @@ def test_replacement_stopped_between_moves_is_completed(spark, scratch):
     os.rename(f"{scratch}/t.parquet", f"{scratch}/_replaced-t.parquet-0a")
     spark.range(5).write.parquet(f"{scratch}/_staging-t.parquet-0a")
     assert read_table(spark, scratch, "t").count() == 5
+
+
+def test_a_folder_per_key_starts_no_process_per_key(spark, scratch):
+    films = spark.range(500).selectExpr("0L row_id", "'a' name", "'b' lead_actor", "id rating", "concat(id, '.csv') submission")
+    started = time.perf_counter()
+    films.repartition("submission").write.partitionBy("submission").parquet(f"{scratch}/plain")
+    plain = time.perf_counter() - started
+    for _ in range(2):  # new, then replaced
+        started = time.perf_counter()
+        files.replace_partitions(films, f"{scratch}/films", "submission")
+        assert time.perf_counter() - started < plain / 2
+    assert files.read_films(spark, f"{scratch}/films").selectExpr("count(distinct submission)", "count(1)").first()[:] == (500, 500)
+
+
+def test_partition_keys_of_any_text_read_back(spark, scratch):
+    keys = ["a b", "x=1", "50%", "a/b", "[é]", "q'\"?", "007"]
+    rows = [(0, "n", "l", i, k) for i, k in enumerate(keys)]
+    schema = "row_id bigint, name string, lead_actor string, rating bigint, submission string"
+    files.replace_partitions(spark.createDataFrame(rows, schema), f"{scratch}/films", "submission")
+    assert {r["submission"]: r["rating"] for r in files.read_films(spark, f"{scratch}/films").collect()} == {k: i for i, k in enumerate(keys)}
+
+
+def test_failed_load_leaves_partitions_as_they_were(spark, scratch):
+    schema = "row_id bigint, name string, lead_actor string, rating bigint, submission string"
+    films = spark.createDataFrame([(0, "a", "x", 1, "k1"), (0, "b", "y", 2, "k2")], schema)
+    files.replace_partitions(films, f"{scratch}/films", "submission")
+    failing = F.when(F.col("submission") == "k2", F.raise_error(F.lit("boom")).cast("string")).otherwise("new")
+    with pytest.raises(Exception):
+        files.replace_partitions(films.withColumn("name", failing), f"{scratch}/films", "submission")
+    assert sorted(r["name"] for r in files.read_films(spark, f"{scratch}/films").collect()) == ["a", "b"]
+    assert os.listdir(scratch) == ["films"]

@@ -10,8 +10,7 @@ fails the load instead of turning into null; tables of any columns come back as
 lists of names and cells.
 
 The film table is Parquet partitioned by a string column ``submission``;
-loading a name replaces that partition only (Spark's dynamic partition
-overwrite), and readers declare the column as a string so ``007`` stays
+loading a name replaces that partition only, and readers declare the column as a string so ``007`` stays
 ``007`` and a filter on it prunes to one folder.  A partition without rows holds
 one row whose ``row_id`` is null, which readers leave out: a partition can then be
 emptied in the same job that fills others.
@@ -28,6 +27,7 @@ from pyspark.sql import types as T
 
 from tidytables.functions.text import SAFE_KEY_PATTERN
 from tidytables.operators.joins import lookup_join
+from tidytables.sources.partitions import write_partitions
 from tidytables.sources.storage import path_exists
 
 # Rows of one key written by one task at most; a larger key is split over
@@ -83,17 +83,6 @@ def _clustered(df: DataFrame, key_col: str, order_col: str) -> DataFrame:
     return df.repartition(F.col(key_col), chunk).sortWithinPartitions(key_col, order_col)
 
 
-def _partitioned_writer(df: DataFrame, root: str):
-    """A writer that replaces only the partitions present in ``df``.
-
-    When nothing is stored at ``root`` yet there is nothing to replace, and a
-    plain write saves the per-partition folder swap of a dynamic overwrite.
-    """
-    if path_exists(df.sparkSession, root):
-        return df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    return df.write.mode("errorifexists")
-
-
 def _field(c: Column) -> Column:
     """One CSV field; null and empty text are empty, all other text is quoted."""
     quoted = F.concat(F.lit('"'), F.replace(c, F.lit('"'), F.lit('""')), F.lit('"'))
@@ -129,7 +118,7 @@ def write_csv_tables(rows: DataFrame, headers: DataFrame, root: str) -> None:
     files_of = lines.select(key, "_task").union(first).distinct().join(names, key)
     heads = files_of.select(key, "_task", F.lit(None).cast("long").alias("_at"), F.concat(F.lit(","), F.array_join(F.transform("_names", _name), ",")).alias("line"))
     out = lines.unionByName(heads).repartitionById(tasks, F.col("_task")).sortWithinPartitions(key, F.col("_at").asc_nulls_first()).select(key, "line")
-    _partitioned_writer(out, root).partitionBy(key).text(root)
+    write_partitions(out, root, key, "text")
 
 
 def write_csv_files(
@@ -213,14 +202,14 @@ def replace_partitions(df: DataFrame, table_root: str, part_col: str, keys: Data
     """Replace the partitions of ``table_root`` present in ``df``, or in ``keys``.
 
     The first column of ``df`` is the row's number.  A key of ``keys`` without rows
-    is emptied.  Other partitions are not touched.  Spark stages the new partition
-    folders and swaps them in at commit, so a failed task leaves the table as it was.
+    is emptied.  Other partitions are not touched.  New partition folders are staged and
+    swapped in when all are written, so a failed task leaves the table as it was.
     """
     order_col = next(f.name for f in df.schema.fields if f.name != part_col)
     if keys is not None:
         without = keys.select(part_col).join(df.select(part_col).distinct(), part_col, "left_anti")
         df = df.unionByName(without, allowMissingColumns=True)
-    _partitioned_writer(_clustered(df, part_col, order_col), table_root).partitionBy(part_col).parquet(table_root)
+    write_partitions(_clustered(df, part_col, order_col), table_root, part_col, "parquet")
 
 
 def read_partitioned(
