@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 
 from tidytables.functions.text import SAFE_KEY_PATTERN
 from tidytables.operators.joins import lookup_join
+from tidytables.session import stored
 from tidytables.sources.partitions import write_partitions
 from tidytables.sources.storage import path_exists
 
@@ -184,6 +185,8 @@ def read_csv_tables(spark: SparkSession, root: str, key_col: str, keys: Iterable
     fields = T.StructType([T.StructField(c, T.StringType()) for c in columns] + [key])
     options = CSV_READ_OPTIONS | {"header": "false", "mode": "PERMISSIVE", "maxColumns": width + 1}
     table = reader.schema(fields).options(**options).csv(paths).select(key_col, "_0", F.array(*columns[1:]).alias("_all"))
+    # Stored, as opening one file per key again for every use takes longer than all else.
+    table = stored(table, "csv-tables")
     named = F.filter("_all", lambda c: c.isNotNull()).alias("names")
     headers = table.where("_0 is null").select(F.col(key_col).alias("_key"), named).distinct()
     rows = lookup_join(table.where("_0 is not null"), headers, key_col, "_key", "inner")
