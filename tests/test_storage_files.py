@@ -136,3 +136,10 @@ def test_failed_load_leaves_partitions_as_they_were(spark, scratch):
         files.replace_partitions(films.withColumn("name", failing), f"{scratch}/films", "submission")
     assert sorted(r["name"] for r in files.read_films(spark, f"{scratch}/films").collect()) == ["a", "b"]
     assert os.listdir(scratch) == ["films"]
+
+
+def test_stored_csv_with_other_columns_than_asked_for_fails(spark, scratch):
+    files.write_csv_files(spark.createDataFrame([("k", 0, "a", "b")], "k string, i bigint, v string, w string"), f"{scratch}/csv", "k", "i", ["v", "w"])
+    schema = T.StructType([T.StructField("row_id", T.LongType()), T.StructField("v", T.StringType())])
+    with pytest.raises(Exception, match="not 1 columns"):
+        files.read_csv_files(spark, f"{scratch}/csv", "k", schema).collect()

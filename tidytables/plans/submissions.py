@@ -486,7 +486,7 @@ def submission_csv_roundtrip(
     latest = valid.groupBy("file_name").agg(F.max(_order(valid)).alias("b")).select(
         "file_name", F.col("b.submission_id").alias("_sid")
     )
-    rows = lookup_join(cells.dropDuplicates(["submission_id", "row_index"]), latest, "submission_id", "_sid", "inner")
+    rows = lookup_join(cells, latest, "submission_id", "_sid", "inner").dropDuplicates(["submission_id", "row_index"])
     files.write_csv_files(rows, f"{root}/submission-files", "file_name", "row_index", CELL_COLUMNS, latest)
     schema = T.StructType(
         [T.StructField("row_id", T.LongType())] + [T.StructField(c, T.StringType()) for c in CELL_COLUMNS]

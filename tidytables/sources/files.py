@@ -18,9 +18,13 @@ emptied in the same job that fills others.
 
 from __future__ import annotations
 
+import csv
 import re
-from collections.abc import Iterable
+import sys
+from collections.abc import Callable, Iterable, Iterator
+from itertools import batched
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,7 +32,7 @@ from pyspark.sql import types as T
 from tidytables.functions.text import SAFE_KEY_PATTERN
 from tidytables.operators.joins import lookup_join
 from tidytables.session import stored
-from tidytables.sources.partitions import write_partitions
+from tidytables.sources.partitions import local_path, read_partitions, write_partitions
 from tidytables.sources.storage import path_exists
 
 # Rows of one key written by one task at most; a larger key is split over
@@ -108,16 +112,18 @@ def write_csv_tables(rows: DataFrame, headers: DataFrame, root: str) -> None:
     key, index, cells = rows.columns
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     to_task = lambda chunk: F.pmod(F.xxhash64(key) + chunk, F.lit(tasks)).cast("int").alias("_task")
+    chunk = F.floor(F.col(index) / ROWS_PER_WRITE_TASK)
     lines = rows.select(
         key,
-        to_task(F.floor(F.col(index) / ROWS_PER_WRITE_TASK)),
+        to_task(chunk),
         F.col(index).alias("_at"),
         F.concat(F.col(index).cast("string"), F.lit(","), F.array_join(F.transform(cells, _field), ",")).alias("line"),
     )
     names = headers.toDF(key, "_names")
-    first = names.select(key, to_task(F.lit(0)))
-    files_of = lines.select(key, "_task").union(first).distinct().join(names, key)
-    heads = files_of.select(key, "_task", F.lit(None).cast("long").alias("_at"), F.concat(F.lit(","), F.array_join(F.transform("_names", _name), ",")).alias("line"))
+    # Every table has a first file; only large ones have more.
+    more = rows.where(chunk != 0).select(key, to_task(chunk)).distinct().join(names, key)
+    first = names.select(key, to_task(F.lit(0)), "_names")
+    heads = first.union(more.select(first.columns)).dropDuplicates([key, "_task"]).select(key, "_task", F.lit(None).cast("long").alias("_at"), F.concat(F.lit(","), F.array_join(F.transform("_names", _name), ",")).alias("line"))
     out = lines.unionByName(heads).repartitionById(tasks, F.col("_task")).sortWithinPartitions(key, F.col("_at").asc_nulls_first()).select(key, "line")
     write_partitions(out, root, key, "text")
 
@@ -163,10 +169,42 @@ def read_csv_files(
     paths = [root] if keys is None else _key_paths(spark, root, key_col, keys)
     if not paths or not path_exists(spark, root):
         return spark.createDataFrame([], full)
+    index, *cells = schema.fields
+    if keys is None and local_path(spark, root) and all(isinstance(f.dataType, T.StringType) for f in cells):
+        wrong = F.raise_error(F.concat(F.lit(f"not {len(cells)} columns in the file of "), key_col)).cast("boolean")
+        table = _local_csv_tables(spark, root, key_col).where(F.when(F.size("cells") == len(cells), True).otherwise(wrong))
+        row_id = F.col("row_id").cast(index.dataType).alias(index.name)
+        return table.select(row_id, *[F.get("cells", F.lit(i)).alias(f.name) for i, f in enumerate(cells)], key_col)
     reader = spark.read.schema(full).options(**CSV_READ_OPTIONS).option("basePath", root)
     return reader.csv(paths)
 
 
+def _csv_rows() -> Callable[[str], Iterator[pa.Table]]:
+    """Reads a stored CSV file: ``row_id``, ``names`` and ``cells`` of every row."""
+    texts = pa.list_(pa.string())
+    schema = pa.schema({"row_id": pa.int64(), "names": texts, "cells": texts})
+
+    def read(path: str) -> Iterator[pa.Table]:
+        csv.field_size_limit(sys.maxsize)
+        with open(path, encoding="utf-8", newline="") as file:
+            lines = csv.reader(file, strict=True)
+            names = next(lines)[1:]
+            for rows in batched(lines, 1000):
+                if any(len(row) != len(names) + 1 for row in rows):
+                    raise ValueError(f"a row of {path} has other columns than its header")
+                cells = [[cell or None for cell in row[1:]] for row in rows]
+                yield pa.table([[int(row[0]) for row in rows], [names] * len(rows), cells], schema=schema)
+
+    return read
+
+
+def _local_csv_tables(spark: SparkSession, root: str, key_col: str) -> DataFrame:
+    """All CSV tables stored on local storage, as ``read_csv_tables`` gives them."""
+    texts = T.ArrayType(T.StringType())
+    columns = T.StructType([T.StructField("row_id", T.LongType()), T.StructField("names", texts), T.StructField("cells", texts)])
+    return read_partitions(spark, root, key_col, columns, _csv_rows()).select(key_col, *columns.names)
+
+
 def read_csv_tables(spark: SparkSession, root: str, key_col: str, keys: Iterable[str] | None = None) -> DataFrame:
     """Stored CSV tables of any columns: key, ``row_id``, ``names`` and ``cells`` (both arrays) per row.
 
@@ -177,6 +215,8 @@ def read_csv_tables(spark: SparkSession, root: str, key_col: str, keys: Iterable
     key = T.StructField(key_col, T.StringType())
     if not paths or not path_exists(spark, root):
         return spark.createDataFrame([], f"{key_col} string, row_id long, names array<string>, cells array<string>")
+    if keys is None and local_path(spark, root):
+        return stored(_local_csv_tables(spark, root, key_col), "csv-tables")
     reader = spark.read.option("basePath", root)
     # Other lines that look like a header can only make the width too large.
     lines = reader.schema(T.StructType([T.StructField("value", T.StringType()), key])).text(paths).where(F.col("value").rlike(HEADER_PATTERN))

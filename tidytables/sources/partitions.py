@@ -1,9 +1,10 @@
-"""Writes of tables partitioned by a key with very many values, one folder per value.
+"""Tables partitioned by a key with very many values, one folder per value.
 
 Hadoop's local file system starts a process for every file and folder that it makes, to
-set permissions; with a folder per key that takes far longer than the data.  On such
-storage (a disk or a mount that all executors share) the tasks write their files
-themselves.  Any other storage gets Spark's own partitioned write.
+set permissions, and Spark takes milliseconds to list and open each file; with a folder
+per key that takes far longer than the data.  On such storage (a disk or a mount that all
+executors share) the tasks write and read their files themselves.  Any other storage gets
+Spark's own partitioned writes and reads.
 """
 
 from __future__ import annotations
@@ -12,18 +13,24 @@ import os
 import re
 import uuid
 from collections.abc import Callable, Iterator
+from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from tidytables.session import stored_for_now
 from tidytables.sources.storage import _fs, _parent_and_name, _remove_own, _rename, path_exists
 
 # Characters that Spark spells as %XX in the name of a partition's folder.
 ESCAPED = re.compile(r"""[\x00-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
+# Rows and bytes after which a task hands on what it has read of many small files.
+ROWS_AT_ONCE, BYTES_AT_ONCE = 10_000, 16_000_000
 
 
 def write_partitions(df: DataFrame, root: str, key: str, fmt: str) -> None:
@@ -81,7 +88,7 @@ def _file_writer(root: str, key: str, fmt: str) -> Callable[[Iterator[pa.RecordB
     def folder_of(value: str | None) -> str:
         """The name of a value's folder, as Spark's readers expect it."""
         if value is None or value == "":
-            return f"{key}=__HIVE_DEFAULT_PARTITION__"
+            return f"{key}={NO_VALUE}"
         return f"{key}=" + ESCAPED.sub(lambda c: f"%{ord(c[0]):02X}", str(value))
 
     def put(file, rows: pa.RecordBatch) -> None:
@@ -137,3 +144,56 @@ def _folder_mover(staging: str, root: str, aside: str) -> Callable[[Iterator[pa.
             yield batch
 
     return move
+
+
+def partition_keys(spark: SparkSession, root: str, key: str) -> DataFrame:
+    """``folder`` and ``key`` of every partition of a table on local storage; only names are listed."""
+    path = local_path(spark, root)
+
+    def folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _ in batches:
+            found = [f for f in os.listdir(path) if f.startswith(f"{key}=")]
+            values = [f.partition("=")[2] for f in found]
+            keys = pa.array([None if v == NO_VALUE else unquote(v) for v in values], pa.string())
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.string()), keys], ["folder", key])
+
+    schema = T.StructType([T.StructField("folder", T.StringType()), T.StructField(key, T.StringType())])
+    return spark.range(0, 1, 1, 1).mapInArrow(folders, schema)
+
+
+def read_partitions(
+    spark: SparkSession, root: str, key: str, columns: T.StructType, read: Callable[[str], Iterator[pa.Table]]
+) -> DataFrame:
+    """The rows of every file of a table on local storage: ``columns``, then ``key``.
+
+    ``read`` gives the rows of the file at a path, a bounded number at a time.  Files are
+    dealt to the tasks one by one, so those of a large partition are read by many.
+    """
+    path, tasks = local_path(spark, root), 2 * spark.sparkContext.defaultParallelism
+    of_key = T.StructField(key, T.StringType())
+
+    def files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [
+                (f"{path}/{folder}/{name}", value)
+                for folder, value in zip(*(c.to_pylist() for c in batch.columns))
+                for name in os.listdir(f"{path}/{folder}")
+                if name[0] not in "._"
+            ]
+            yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.string()) for i in (0, 1)], ["file", key])
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, n, size = [], 0, 0
+        for batch in batches:
+            for file, value in zip(*(c.to_pylist() for c in batch.columns)):
+                for part in read(file):
+                    waiting.append(part.append_column(key, pa.repeat(pa.scalar(value, pa.string()), len(part))))
+                    n, size = n + len(part), size + part.nbytes
+                    if n >= ROWS_AT_ONCE or size >= BYTES_AT_ONCE:
+                        yield from pa.concat_tables(waiting).combine_chunks().to_batches()
+                        waiting, n, size = [], 0, 0
+        if waiting:
+            yield from pa.concat_tables(waiting).combine_chunks().to_batches()
+
+    listed = partition_keys(spark, root, key).repartition(tasks).mapInArrow(files, T.StructType([T.StructField("file", T.StringType()), of_key]))
+    return listed.repartition(tasks).mapInArrow(rows, T.StructType([*columns.fields, of_key]))
