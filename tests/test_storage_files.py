@@ -138,6 +138,20 @@ def test_failed_load_leaves_partitions_as_they_were(spark, scratch):
     assert os.listdir(scratch) == ["films"]
 
 
+def test_small_files_of_many_partitions_are_read_in_few_tasks(spark, scratch):
+    films = spark.range(3000).selectExpr("0L row_id", "'a' name", "'b' lead_actor", "id rating", "concat(id, '.csv') submission")
+    files.replace_partitions(films, f"{scratch}/films", "submission")
+    back = files.read_films(spark, f"{scratch}/films")
+    assert back.rdd.getNumPartitions() <= 2 * spark.sparkContext.defaultParallelism
+    assert back.exceptAll(films.select(back.columns)).isEmpty() and back.count() == 3000
+
+
+def test_partition_without_a_column_reads_it_as_null(spark, scratch):
+    films = spark.createDataFrame([(0, "a", 7, "k1")], "row_id bigint, name string, rating int, submission string")
+    files.replace_partitions(films, f"{scratch}/films", "submission")
+    assert files.read_films(spark, f"{scratch}/films").first()[:] == ("k1", 0, "a", None, 7)
+
+
 def test_stored_csv_with_other_columns_than_asked_for_fails(spark, scratch):
     files.write_csv_files(spark.createDataFrame([("k", 0, "a", "b")], "k string, i bigint, v string, w string"), f"{scratch}/csv", "k", "i", ["v", "w"])
     schema = T.StructType([T.StructField("row_id", T.LongType()), T.StructField("v", T.StringType())])

@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 from tidytables.functions.text import SAFE_KEY_PATTERN
 from tidytables.operators.joins import lookup_join
 from tidytables.session import stored
-from tidytables.sources.partitions import local_path, read_partitions, write_partitions
+from tidytables.sources.partitions import local_path, parquet_rows, read_partitions, write_partitions
 from tidytables.sources.storage import path_exists
 
 # Rows of one key written by one task at most; a larger key is split over
@@ -268,7 +268,11 @@ def read_partitioned(
     paths = [table_root] if keys is None else _key_paths(spark, table_root, part_col, keys)
     if not paths:
         return spark.createDataFrame([], schema)
-    table = spark.read.schema(schema).option("basePath", table_root).parquet(*paths)
+    if keys is None and local_path(spark, table_root):
+        columns = T.StructType([f for f in schema.fields if f.name != part_col])
+        table = read_partitions(spark, table_root, part_col, columns, parquet_rows(columns)).select(*schema.names)
+    else:
+        table = spark.read.schema(schema).option("basePath", table_root).parquet(*paths)
     return table.where("row_id is not null")
 
 

@@ -21,6 +21,7 @@ import pyarrow.parquet as pq
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tidytables.session import stored_for_now
 from tidytables.sources.storage import _fs, _parent_and_name, _remove_own, _rename, path_exists
@@ -197,3 +198,17 @@ def read_partitions(
 
     listed = partition_keys(spark, root, key).repartition(tasks).mapInArrow(files, T.StructType([T.StructField("file", T.StringType()), of_key]))
     return listed.repartition(tasks).mapInArrow(rows, T.StructType([*columns.fields, of_key]))
+
+
+def parquet_rows(columns: T.StructType) -> Callable[[str], Iterator[pa.Table]]:
+    """Reads ``columns`` of a Parquet file by name; one that the file lacks is null."""
+    wanted = to_arrow_schema(columns)
+
+    def read(path: str) -> Iterator[pa.Table]:
+        with pq.ParquetFile(path) as file:
+            there = [n for n in wanted.names if n in file.schema_arrow.names]
+            for batch in file.iter_batches(columns=there, use_threads=False):
+                column = lambda f: batch.column(f.name).cast(f.type) if f.name in there else pa.nulls(len(batch), f.type)
+                yield pa.table([column(f) for f in wanted], schema=wanted)
+
+    return read
