@@ -251,13 +251,14 @@ def apply_submissions(
         # gate state stay exactly as they are.
         return decisions
     tables = loaded.join(log.select("submission_id", column_names().alias("names")), "submission_id")
+    # Only rows of loaded tables are compared with each other to leave out copies.
     winner_cells = lookup_join(
-        cells.dropDuplicates(["submission_id", "row_index"]),
+        cells,
         tables.select(F.col("submission_id").alias("_sid"), "file_name", "names"),
         "submission_id",
         "_sid",
         "inner",
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    ).dropDuplicates(["submission_id", "row_index"]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         files.write_csv_tables(
             winner_cells.select("file_name", "row_index", table_cells("names").alias("cells")),
