@@ -157,3 +157,10 @@ def test_stored_csv_with_other_columns_than_asked_for_fails(spark, scratch):
     schema = T.StructType([T.StructField("row_id", T.LongType()), T.StructField("v", T.StringType())])
     with pytest.raises(Exception, match="not 1 columns"):
         files.read_csv_files(spark, f"{scratch}/csv", "k", schema).collect()
+
+
+def test_keys_of_stored_csv_tables_include_those_without_rows(spark, scratch):
+    none = spark.createDataFrame([], "k string, i bigint, v string")
+    files.write_csv_files(none, f"{scratch}/csv", "k", "i", ["v"], spark.createDataFrame([("007",), ("a.csv",)], "k string"))
+    assert {r["k"] for r in files.stored_keys(spark, f"{scratch}/csv", "k").collect()} == {"007", "a.csv"}
+    assert files.read_csv_tables(spark, f"{scratch}/csv", "k").count() == 0

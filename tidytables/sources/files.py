@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 from tidytables.functions.text import SAFE_KEY_PATTERN
 from tidytables.operators.joins import lookup_join
 from tidytables.session import stored
-from tidytables.sources.partitions import local_path, parquet_rows, read_partitions, write_partitions
+from tidytables.sources.partitions import local_path, parquet_rows, partition_keys, read_partitions, write_partitions
 from tidytables.sources.storage import path_exists
 
 # Rows of one key written by one task at most; a larger key is split over
@@ -238,6 +238,8 @@ def stored_keys(spark: SparkSession, root: str, key_col: str) -> DataFrame:
     schema = T.StructType([T.StructField("value", T.StringType()), T.StructField(key_col, T.StringType())])
     if not path_exists(spark, root):
         return spark.createDataFrame([], schema).select(key_col)
+    if local_path(spark, root):
+        return partition_keys(spark, root, key_col).select(key_col)
     return spark.read.schema(schema).text(root).select(key_col).distinct()
 
 
