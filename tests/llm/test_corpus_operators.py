@@ -313,3 +313,30 @@ def test_archive_audit_finds_each_damaged_record(spark, records):
     got = {tuple(r) for r in warc.audit(spark.createDataFrame(rows + [(None, 1, "x")], schema), spark.createDataFrame(replica, schema)).collect()}
     found = {("f0", 7_000_000, "missing"), ("f0", 21_000_000, "changed")} if records else set()
     assert got == found | {("f9", 5, "extra")}
+
+
+def test_a_large_group_of_near_copies_compares_few_pairs(spark, monkeypatch):
+    # Made-up text: each copy has two words of its own, so about half of all pairs are similar.
+    draw, rows = random.Random(5), []
+    for i in range(400):
+        words = [f"w{j}" for j in range(200)]
+        for j in draw.sample(range(200), 2):
+            words[j] = f"own{i}x{j}"
+        rows.append((i, " ".join(words)))
+    compared, verified = [], near_duplicates._verified
+
+    def counted(pairs, sets, percent):
+        compared.append(pairs.count())
+        return verified(pairs, sets, percent)
+
+    monkeypatch.setattr(near_duplicates, "_verified", counted)
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), k=4, percent=85)
+    sets = [set(near_duplicates.shingles(text, 4).tolist()) for _, text in rows]
+    root = list(range(len(rows)))
+    for a in range(len(rows)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+                low, high = sorted((root[a], root[b]))
+                root = [low if r == high else r for r in root]
+    assert {r["doc_id"]: r["component_id"] for r in found.collect()} == dict(enumerate(root))
+    assert sum(compared) < 10 * len(rows)
