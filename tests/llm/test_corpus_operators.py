@@ -340,3 +340,35 @@ def test_a_large_group_of_near_copies_compares_few_pairs(spark, monkeypatch):
                 root = [low if r == high else r for r in root]
     assert {r["doc_id"]: r["component_id"] for r in found.collect()} == dict(enumerate(root))
     assert sum(compared) < 10 * len(rows)
+
+
+def test_similar_sets_share_part_of_their_signatures():
+    draw = np.random.default_rng(4)
+    for percent in (80, 85, 95):
+        for _ in range(1500):
+            one = draw.integers(0, 2**64, int(2 ** draw.uniform(3, 9)), np.uint64)
+            # As many shingles differ as may, some replaced and the others added.
+            most = (100 - percent) * len(one) // percent
+            replaced = int(draw.integers(0, most // 2 + 1))
+            other = np.concatenate([one[replaced:], draw.integers(0, 2**64, int(draw.integers(0, most - replaced + 1)), np.uint64)])
+            one, other = np.unique(one), np.unique(other)
+            shared = len(np.intersect1d(one, other))
+            if 100 * shared < percent * (len(one) + len(other) - shared):
+                continue
+            single = near_duplicates._too_coarse(one, percent) | near_duplicates._too_coarse(other, percent)
+            signed = [near_duplicates.signature(s, s % np.uint64(7) == 0, percent, single) for s in (one, other)]
+            assert len(np.intersect1d(*signed))
+
+
+def test_documents_that_share_some_shingles_by_chance_make_few_pairs(spark, monkeypatch):
+    rnd, written, keep = random.Random(6), {}, near_duplicates.stored
+
+    def counted(df, job):
+        found = keep(df, job)
+        written[job] = written.get(job, 0) + found.count()
+        return found
+
+    monkeypatch.setattr(near_duplicates, "stored", counted)
+    found = near_duplicates.near_duplicates(docs_of(spark, [" ".join(words(rnd, 3000, 30)) for _ in range(60)]), k=4, percent=85)
+    assert all(r["component_id"] == r["doc_id"] for r in found.collect())
+    assert written["similar-groups"] < 20, written
