@@ -10,13 +10,16 @@ import random
 from collections import Counter
 from itertools import combinations
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tidytables.llm import fingerprints, html_text, mixing, near_duplicates, pieces, pseudonyms, quality, token_counts, topk, warc
 from tidytables.llm.components import components
+from tidytables.llm.portions import ROWS
 
 DOCS = "doc_id long, text string, source string, lang string"
 ODD = [None, "", " \n\t ", "one", "one", "a b c", "x" * 3000, "Äh  ▁ <|endoftext|> €😀\r\n" * 3]
@@ -372,3 +375,13 @@ def test_documents_that_share_some_shingles_by_chance_make_few_pairs(spark, monk
     found = near_duplicates.near_duplicates(docs_of(spark, [" ".join(words(rnd, 3000, 30)) for _ in range(60)]), k=4, percent=85)
     assert all(r["component_id"] == r["doc_id"] for r in found.collect())
     assert written["similar-groups"] < 20, written
+
+
+def test_tasks_hand_on_shingle_sets_a_few_hundred_rows_at_a_time():
+    texts = [None if i % 7 == 0 else f"text number {i} of many" for i in range(1200)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(1200)), "text": texts})
+    docs = SimpleNamespace(mapInArrow=lambda profile, schema: list(profile(iter([batch, batch.slice(0, 0)]))))
+    found = near_duplicates._profiles(docs, 5, 80)
+    assert max(map(len, found)) <= ROWS
+    assert [i for part in found for i in part.column("doc_id").to_pylist()] == list(range(1200))
+    assert [n for part in found for n in part.column("n").to_pylist()] == [int(t is not None) for t in texts]
