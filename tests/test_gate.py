@@ -194,3 +194,23 @@ def test_recovery_loads_only_what_differs(spark, scratch):
     assert {p.name for p in Path(f"{root}/films/submission=b.csv").iterdir()} == files_of_b
     assert {a for a, _ in report().values()} == {"unchanged"}
     assert submissions.recover_film_loads(spark, f"{scratch}/nothing").count() == 0
+
+
+def test_streaming_gate_sends_its_ids_to_the_cells(spark, scratch, monkeypatch):
+    _land(spark, scratch)
+    plans, apply = [], jobs.apply_submissions
+
+    def noted(spark, log, cells, *args, **kwargs):
+        plans.append(cells._jdf.queryExecution().executedPlan().toString())
+        return apply(spark, log, cells, *args, **kwargs)
+
+    monkeypatch.setattr(jobs, "apply_submissions", noted)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the log were large
+    try:
+        out = jobs.submission_stream_gate(spark, scratch, root=f"{scratch}/store")
+        batch = submissions.film_submission_gate(spark, scratch, root=f"{scratch}/batch")
+        assert _table(out) == _table(batch)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert plans and all("BroadcastHashJoin" in p and "SortMergeJoin" not in p for p in plans)

@@ -205,9 +205,14 @@ def parquet_rows(columns: T.StructType) -> Callable[[str], Iterator[pa.Table]]:
     wanted = to_arrow_schema(columns)
 
     def read(path: str) -> Iterator[pa.Table]:
-        with pq.ParquetFile(path) as file:
-            there = [n for n in wanted.names if n in file.schema_arrow.names]
+        # With a few rows a file, looking up its file system and reading ahead take longer than the rows.
+        with pa.OSFile(path) as source, pq.ParquetFile(source, pre_buffer=False) as file:
+            stored = file.schema_arrow
+            there = [n for n in wanted.names if n in stored.names]
             for batch in file.iter_batches(columns=there, use_threads=False):
+                if stored.equals(wanted):
+                    yield pa.Table.from_batches([batch])
+                    continue
                 column = lambda f: batch.column(f.name).cast(f.type) if f.name in there else pa.nulls(len(batch), f.type)
                 yield pa.table([column(f) for f in wanted], schema=wanted)
 

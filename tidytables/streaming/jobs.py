@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidytables.operators import cleaning
+from tidytables.operators.joins import lookup_join
 from tidytables.plans.incremental import PEOPLE, merge_people, people_after
 from tidytables.plans.people import HOMEWORLD_COLUMNS, join_homeworlds
-from tidytables.plans.submissions import apply_submissions, cells_of
+from tidytables.plans.submissions import apply_submissions
 from tidytables.session import job_root, landed
 from tidytables.sources import api, files, snapshots
 from tidytables.sources.storage import is_directory, path_exists
@@ -168,7 +169,9 @@ def submission_stream_gate(
         cells = landed(spark, source_dir, "submission_rows")
         log = batch.persist()
         try:
-            apply_submissions(spark, log, cells_of(cells, log), root, "replace", tag=f"epoch-{epoch}")
+            # Both validation and loading read these cells; few ids go to all cells, not the cells to them.
+            own = lookup_join(cells, log.select(F.col("submission_id").alias("_sid")), "submission_id", "_sid", "left_semi")
+            apply_submissions(spark, log, own, root, "replace", tag=f"epoch-{epoch}")
         finally:
             log.unpersist()
 
